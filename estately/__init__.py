@@ -14,6 +14,14 @@ Subpackages:
 - ``streaming``: Structured Streaming versions of the ingestion jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions sent to executors (the HTML and CSV parsers) travel with their
+# code, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"

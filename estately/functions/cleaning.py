@@ -37,8 +37,8 @@ def _col(c: Column | str) -> Column:
 
 
 def null_token(c: Column | str) -> Column:
-    """NULL when the value is NULL or exactly one of ``NULL_TOKENS``."""
-    c = _col(c)
+    """NULL when the value is NULL or exactly one of ``NULL_TOKENS`` (compared as text)."""
+    c = _col(c).cast("string")
     return F.when(~c.isin(NULL_TOKENS), c)
 
 
