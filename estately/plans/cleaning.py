@@ -143,7 +143,8 @@ def _sql_rule(field: str, expr: str) -> str:
     return expr
 
 
-def _sql_clean(field: str) -> str:
+def sql_clean_expr(field: str) -> str:
+    """DuckDB expression for one field cleaned as the clean table has it."""
     value = _sql_rule(field, _sql_token(field))
     if field in ("location", "property_type", "construction_type", "floor_type"):
         value = _sql_token(f"({value})")
@@ -168,13 +169,13 @@ CLEAN_FLOOR_NUMBER_SQL = (
 
 CLEAN_LISTINGS_SELECT = (
     "SELECT listing_id, run_id, scraped_at, "
-    + ", ".join(f"{_sql_clean(f)} AS {f}" for f in RAW_FIELDS)
+    + ", ".join(f"{sql_clean_expr(f)} AS {f}" for f in RAW_FIELDS)
 )
 CLEAN_LISTINGS_SQL = CLEAN_LISTINGS_SELECT + " FROM raw_listings"
 
 CLEANING_REPORT_SQL = (
     "WITH c AS (SELECT "
-    + ", ".join(f"{_sql_token(f)} AS p_{f}, {_sql_clean(f)} AS c_{f}" for f in RAW_FIELDS)
+    + ", ".join(f"{_sql_token(f)} AS p_{f}, {sql_clean_expr(f)} AS c_{f}" for f in RAW_FIELDS)
     + " FROM raw_listings) "
     + " UNION ALL ".join(
         f"SELECT '{f}' AS field, count(*) AS rows, count(p_{f}) AS present, count(c_{f}) AS clean_non_null, "

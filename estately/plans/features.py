@@ -8,7 +8,6 @@ Only the price is capped; the numeric inputs keep their outliers.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -27,9 +26,9 @@ from estately.operators.stages import (
     category_counts, fit_one_hot,
 )
 from estately.operators.stats import cap_columns, fence_values, fences_frame
-from estately.plans.cleaning import clean_listing_rows, raw_listings
+from estately.plans.cleaning import CLEAN_LISTINGS_SQL, clean_listing_rows, raw_listings
 from estately.schema import CATEGORICAL_INPUTS, LISTING_KEY, NUMERIC_INPUTS, TARGET
-from estately.session import output_dir
+from estately.session import job_dir
 from estately.sources.tables import read_table
 
 SEED = 42
@@ -39,9 +38,7 @@ SCALED_SUFFIX = "_scaled"
 
 def artifact_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Folder for the durable outputs of one data folder's retrain."""
-    tag = os.path.basename(os.path.normpath(tables_dir)) + "-" + hashlib.sha1(
-        os.path.abspath(tables_dir).encode()).hexdigest()[:8]
-    return os.path.join(output_dir(spark, "retrain"), tag, name)
+    return job_dir(spark, tables_dir, os.path.join("retrain", name))
 
 
 def priced(clean: DataFrame) -> DataFrame:
@@ -324,7 +321,6 @@ def size_only_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the split-independent feature jobs.
 
-from estately.plans.cleaning import CLEAN_LISTINGS_SQL  # noqa: E402
 
 PRICED_SQL = f"WITH clean AS ({CLEAN_LISTINGS_SQL}), priced AS (SELECT * FROM clean WHERE price IS NOT NULL)"
 

@@ -37,10 +37,18 @@ from pyspark.sql import types as T
 from estately.operators.metrics import regression_metrics
 from estately.plans.features import artifact_dir, priced_listings, read_feature_set, run_feature_stage
 from estately.schema import LISTING_KEY
+from estately.session import path_exists
 from estately.sources.tables import read_table
 
 DEFAULT_FOREST_DEPTH = 10
 
+METRICS_SCHEMA = T.StructType([
+    T.StructField("position", T.IntegerType()), T.StructField("model_name", T.StringType()),
+    T.StructField("params", T.StringType()), T.StructField("n_test", T.LongType()),
+    T.StructField("mae", T.DoubleType()), T.StructField("rmse", T.DoubleType()),
+    T.StructField("r2", T.DoubleType()),
+])
+
 LEADERBOARD_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("model_name", T.StringType()),
     T.StructField("params", T.StringType()), T.StructField("n_test", T.LongType()),
@@ -103,12 +111,12 @@ class TrainingStage:
         return os.path.join(self.out_dir, "models", f"{c['position']}")
 
     def _metrics_path(self, c: dict) -> str:
-        return os.path.join(self.out_dir, "metrics", f"{c['position']}.json")
+        return os.path.join(self.out_dir, "metrics", f"position={c['position']}")
 
     def model(self, c: dict):
         """The fitted model of a candidate, loaded when already saved."""
         path = self._model_path(c)
-        if os.path.exists(os.path.join(path, "metadata")):
+        if path_exists(self.spark, os.path.join(path, "metadata")):
             return _model_class(c["family"]).load(path)
         model = estimator_for(c).fit(self.train)
         model.write().overwrite().save(path)
@@ -117,18 +125,14 @@ class TrainingStage:
     def metrics(self, c: dict) -> dict:
         """Test metrics of a candidate, recorded once and reused on restart."""
         path = self._metrics_path(c)
-        if os.path.exists(path):
-            with open(path) as fh:
-                return json.load(fh)
+        if path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+            return self.spark.read.schema(METRICS_SCHEMA).json(path).first().asDict()
         scored = self.model(c).transform(self.test)
         row = regression_metrics(scored).first()
         found = {"position": c["position"], "model_name": c["model_name"], "params": c["params"],
                  "n_test": row["n"], "mae": row["mae"], "rmse": row["rmse"], "r2": row["r2"]}
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        tmp = path + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump(found, fh)
-        os.replace(tmp, path)
+        record = self.spark.createDataFrame([found], METRICS_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").json(path)
         return found
 
     def leaderboard(self) -> DataFrame:
@@ -165,7 +169,7 @@ def listing_training(spark: SparkSession, tables_dir: str) -> TrainingStage:
     """The training stage over the raw listing table's feature set, building it when missing."""
     feature_dir = artifact_dir(spark, tables_dir, "listings")
     marker = os.path.join(feature_dir, "feature_model", "metadata")
-    if not os.path.exists(marker):
+    if not path_exists(spark, marker):
         run_feature_stage(priced_listings(spark, tables_dir), feature_dir).release()
     return TrainingStage(spark, feature_dir, os.path.join(feature_dir, "training"),
                          candidate_rows(spark, tables_dir))
@@ -239,6 +243,6 @@ def scoring_pipeline(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved full pipeline of the best model, trained when not yet saved."""
     stage = listing_training(spark, tables_dir)
     path = os.path.join(stage.out_dir, "full_pipeline")
-    if not os.path.exists(os.path.join(path, "metadata")):
+    if not path_exists(spark, os.path.join(path, "metadata")):
         stage.save_best()
     return PipelineModel.load(path)

@@ -70,3 +70,28 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = os.path.join(checkpoint_dir(spark), "outputs")
     return os.path.join(root.rstrip("/"), name)
+
+
+def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder for one job's durable state over one data folder.
+
+    Outputs of different data folders never mix, so a restart-safe job only
+    resumes work it began on the same tables.
+    """
+    import hashlib
+
+    norm = os.path.normpath(tables_dir)
+    tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:8]
+    return os.path.join(output_dir(spark, "jobs"), tag, name)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
