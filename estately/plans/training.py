@@ -98,10 +98,14 @@ def as_vectors(df: DataFrame) -> DataFrame:
 class TrainingStage:
     """Fits, scores and records candidates over a saved feature set."""
 
-    def __init__(self, spark: SparkSession, feature_dir: str, out_dir: str, candidates: list[dict]):
+    def __init__(self, spark: SparkSession, feature_dir: str, out_dir: str, candidates: list[dict],
+                 resume: bool = True):
         self.spark = spark
         self.out_dir = out_dir
         self.candidates = candidates
+        self.resume = resume
+        self._models: dict[int, object] = {}
+        self._metrics: dict[int, dict] = {}
         path = os.path.join(feature_dir, "features")
         self.train = as_vectors(read_feature_set(spark, path, "train")).persist(StorageLevel.MEMORY_AND_DISK)
         self.test = as_vectors(read_feature_set(spark, path, "test")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -114,25 +118,34 @@ class TrainingStage:
         return os.path.join(self.out_dir, "metrics", f"position={c['position']}")
 
     def model(self, c: dict):
-        """The fitted model of a candidate, loaded when already saved."""
+        """The fitted model of a candidate, loaded when already saved (unless not resuming)."""
+        if c["position"] in self._models:
+            return self._models[c["position"]]
         path = self._model_path(c)
-        if path_exists(self.spark, os.path.join(path, "metadata")):
-            return _model_class(c["family"]).load(path)
-        model = estimator_for(c).fit(self.train)
-        model.write().overwrite().save(path)
+        if self.resume and path_exists(self.spark, os.path.join(path, "metadata")):
+            model = _model_class(c["family"]).load(path)
+        else:
+            model = estimator_for(c).fit(self.train)
+            model.write().overwrite().save(path)
+        self._models[c["position"]] = model
         return model
 
     def metrics(self, c: dict) -> dict:
         """Test metrics of a candidate, recorded once and reused on restart."""
+        if c["position"] in self._metrics:
+            return self._metrics[c["position"]]
         path = self._metrics_path(c)
-        if path_exists(self.spark, os.path.join(path, "_SUCCESS")):
-            return self.spark.read.schema(METRICS_SCHEMA).json(path).first().asDict()
+        if self.resume and path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+            found = self.spark.read.schema(METRICS_SCHEMA).json(path).first().asDict()
+            self._metrics[c["position"]] = found
+            return found
         scored = self.model(c).transform(self.test)
         row = regression_metrics(scored).first()
         found = {"position": c["position"], "model_name": c["model_name"], "params": c["params"],
                  "n_test": row["n"], "mae": row["mae"], "rmse": row["rmse"], "r2": row["r2"]}
         record = self.spark.createDataFrame([found], METRICS_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(path)
+        self._metrics[c["position"]] = found
         return found
 
     def leaderboard(self) -> DataFrame:
