@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 HASH_COL = "_split_hash"
 
 
-def test_count(n: int, test_fraction: float) -> int:
+def holdout_count(n: int, test_fraction: float) -> int:
     """``ceil(test_fraction * n)`` computed exactly (5, 10, 11 rows give 1, 2, 3 at 0.2)."""
     frac = Fraction(str(test_fraction))
     return -((-frac.numerator * n) // frac.denominator)
@@ -79,7 +79,7 @@ def train_test_split(df: DataFrame, key_cols: list[str], test_fraction: float =
     top = F.shiftright(h, 48)
     hist = {r["b"]: r["count"] for r in hashed.groupBy(top.alias("b")).count().collect()}
     n = sum(hist.values())
-    k = test_count(n, test_fraction)
+    k = holdout_count(n, test_fraction)
     if k <= 0 or k >= n:
         label = "test" if k >= n and n > 0 else "train"
         return df.withColumn(split_col, F.lit(label))
