@@ -1,8 +1,8 @@
 """Walks over link graphs: breadth-first reach per seed, and cycle detection.
 
-Both run as a short loop of joins, one Spark job per step, with each step's
-result checkpointed to the shared checkpoint folder so lineage stays flat and
-a lost executor only costs the current step. The edge table is hash
+Both run as a short loop of joins, one step per hop, with each step's result
+checkpointed to the shared checkpoint folder so plans and lineage stay flat
+and a lost executor only costs the current step. The edge table is hash
 partitioned on its source once and kept, so a step shuffles only the frontier.
 """
 
@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 from estately.session import checkpoint_dir
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared checkpoint folder (eager), cutting plan and lineage."""
+    return df.checkpoint()
+
+
 def reach(seeds: DataFrame, edges: DataFrame, stored: DataFrame, group_cols: list[str],
           follow: Callable[[], Column] | None = None, max_steps: int = 100_000) -> DataFrame:
     """Nodes reachable from each seed, with the least number of hops.
@@ -25,15 +37,19 @@ def reach(seeds: DataFrame, edges: DataFrame, stored: DataFrame, group_cols: lis
     and any columns ``follow()`` reads. ``stored``: ``node``; only stored nodes
     are reached. Returns ``group_cols`` + ``node`` + ``depth``. Each node is
     reached once per group; cycles end because visited nodes are removed.
+
+    Edges into unstored nodes are dropped once, up front. Each hop's new nodes
+    are checkpointed, so every hop's plan stays flat (a chain of uncut joins
+    would grow with every hop) and a lost executor costs only the current hop.
     """
     spark = seeds.sparkSession
     checkpoint_dir(spark)
     stored = stored.select("node").distinct()
-    keyed = edges.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = (seeds.join(stored, "node", "left_semi")
-                .select(*group_cols, "node").distinct()
-                .withColumn("depth", F.lit(0)).checkpoint())
-    visited = [frontier]
+    keyed = (edges.join(stored.withColumnRenamed("node", "dst"), "dst", "left_semi")
+             .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+    frontier = _materialize(seeds.join(stored, "node", "left_semi")
+                            .select(*group_cols, "node").distinct().withColumn("depth", F.lit(0)))
+    parts = [frontier]
     step = 0
     while step < max_steps:
         step += 1
@@ -41,38 +57,37 @@ def reach(seeds: DataFrame, edges: DataFrame, stored: DataFrame, group_cols: lis
         if follow is not None:
             nxt = nxt.where(follow())
         nxt = nxt.select(*group_cols, F.col("dst").alias("node")).distinct()
-        nxt = nxt.join(stored, "node", "left_semi")
-        seen = visited[0].select(*group_cols, "node")
-        for v in visited[1:]:
-            seen = seen.unionByName(v.select(*group_cols, "node"))
-        nxt = nxt.join(seen, [*group_cols, "node"], "left_anti").withColumn("depth", F.lit(step)).checkpoint()
+        seen = _union([p.select(*group_cols, "node") for p in parts])
+        nxt = _materialize(nxt.join(seen, [*group_cols, "node"], "left_anti").withColumn("depth", F.lit(step)))
         if nxt.isEmpty():
             break
-        visited.append(nxt)
+        parts.append(nxt)
         frontier = nxt
     keyed.unpersist()
-    out = visited[0]
-    for v in visited[1:]:
-        out = out.unionByName(v)
-    return out.select(*group_cols, "node", F.col("depth").cast("int").alias("depth"))
+    return _union(parts).select(*group_cols, "node", F.col("depth").cast("int").alias("depth"))
 
 
 def cycle_lengths(edges: DataFrame, max_steps: int = 100_000) -> DataFrame:
     """Nodes on a cycle (``node``) with the length of the shortest cycle through them.
 
-    1. Trim: drop nodes without an outgoing or an incoming edge until none is
-       left to drop; what remains lies on cycles or between them.
-    2. If every remaining node has one successor (the usual case: one next
-       link per page), each remaining component is a simple cycle; its length
-       is the size of its node set, found by pointer doubling (the minimum
-       node label spreads over 2^k hops per round).
-    3. Otherwise, breadth-first walks from each remaining node over the
-       trimmed graph give the first return to the origin.
+    When every node has at most one successor (the usual case: one next link
+    per page), pointer doubling finds the cycles in logarithmically many
+    rounds: after ``2^k >= n`` hops every surviving walk stands on a cycle, so
+    the targets of those jumps are exactly the cycle nodes; each cycle's
+    length is then the size of its node set, found by spreading the least
+    node label around it, again by doubling.
+
+    With branching, nodes without an outgoing or incoming edge are trimmed
+    away and breadth-first walks from each remaining node find the first
+    return to it.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     g = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     g = g.checkpoint()
+    branching = g.groupBy("src").count().where(F.col("count") > 1).limit(1).count() > 0
+    if not branching:
+        return _functional_cycles(g, max_steps)
     while True:
         outs = g.select(F.col("src").alias("node")).distinct()
         ins = g.select(F.col("dst").alias("node")).distinct()
@@ -83,12 +98,26 @@ def cycle_lengths(edges: DataFrame, max_steps: int = 100_000) -> DataFrame:
         if trimmed.count() == g.count():
             break
         g = trimmed
-    branching = g.groupBy("src").count().where(F.col("count") > 1).limit(1).count() > 0
-    if not branching:
-        return _simple_cycle_lengths(g, max_steps)
     return _shortest_returns(g, max_steps)
 
 
+def _functional_cycles(g: DataFrame, max_steps: int) -> DataFrame:
+    """Cycle nodes and lengths of a graph with at most one successor per node."""
+    nodes = g.select(F.col("src").alias("n")).unionByName(g.select(F.col("dst").alias("n"))).distinct().count()
+    jump = g.select(F.col("src").alias("node"), F.col("dst").alias("hop"))
+    span, steps = 1, 0
+    while span < nodes and steps < max_steps:
+        steps += 1
+        nxt = jump.select(F.col("node").alias("hop"), F.col("hop").alias("hop2"))
+        jump = jump.join(nxt, "hop").select("node", F.col("hop2").alias("hop")).checkpoint()
+        span *= 2
+    on_cycle = jump.select(F.col("hop").alias("src")).distinct()
+    cyc = g.join(on_cycle, "src", "left_semi").checkpoint()
+    if cyc.isEmpty():
+        return g.sparkSession.createDataFrame([], "node string, cycle_length int")
+    return _simple_cycle_lengths(cyc, max_steps)
+
+
 def _simple_cycle_lengths(g: DataFrame, max_steps: int) -> DataFrame:
     # hop: node -> node reached after 2^k steps; label: least node over those 2^k steps.
     state = g.select(F.col("src").alias("node"), F.col("dst").alias("hop"),

@@ -18,7 +18,7 @@ from estately.functions.cleaning import clean_fields
 from estately.functions.urls import comparable_url, host_allowed, url_host
 from estately.operators.graph import cycle_lengths, reach
 from estately.schema import RAW_FIELDS
-from estately.session import output_dir
+from estately.session import job_dir
 from estately.sources.html_cards import cards_of, links_of, parse_pages
 from estately.sources.listings_csv import write_listings_csv
 from estately.sources.tables import read_table
@@ -49,9 +49,7 @@ def parsed(pages: DataFrame) -> DataFrame:
 def extracted_cards(pages: DataFrame, parsed_pages: DataFrame | None = None) -> DataFrame:
     """Cards of both layouts with the page url, eight fields as stripped strings."""
     parsed_pages = parsed_pages if parsed_pages is not None else parse_pages(pages)
-    cards = cards_of(parsed_pages)
-    urls = pages.select("page_id", "url")
-    return cards.join(urls, "page_id").select("page_id", "url", "layout", "card_index", *RAW_FIELDS)
+    return cards_of(parsed_pages).select("page_id", "url", "layout", "card_index", *RAW_FIELDS)
 
 
 def extract_top_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +72,7 @@ def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_links(pages: DataFrame, parsed_pages: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url``, ``next_url`` for pages with a next link."""
     parsed_pages = parsed_pages if parsed_pages is not None else parse_pages(pages)
-    return links_of(parsed_pages).join(pages.select("page_id", "url"), "page_id").select(
-        "page_id", "url", "next_url")
+    return links_of(parsed_pages)
 
 
 def next_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +84,7 @@ def filter_allowed_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages whose host is their search start's allowed domain or a subdomain of it."""
     pages = result_pages(spark, tables_dir).select("page_id", "start_id", "url")
     starts = search_starts(spark, tables_dir).select("start_id", "allowed_domain")
-    joined = pages.join(F.broadcast(starts), "start_id")
+    joined = pages.join(starts, "start_id")
     return joined.where(host_allowed(url_host("url"), F.col("allowed_domain"))).select("page_id", "start_id", "url")
 
 
@@ -143,7 +140,7 @@ def broken_next_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = result_pages(spark, tables_dir)
     starts = search_starts(spark, tables_dir).select("start_id", "allowed_domain")
     links = page_links(pages).join(pages.select("page_id", "start_id"), "page_id")
-    links = links.join(F.broadcast(starts), "start_id", "left")
+    links = links.join(starts, "start_id", "left")
     stored = stored_urls(pages).withColumn("is_stored", F.lit(True))
     links = links.join(stored, comparable_url(links["next_url"]) == stored["node"], "left")
     reason = (F.when(~host_allowed(url_host("next_url"), F.col("allowed_domain")), F.lit("off_domain"))
@@ -165,7 +162,7 @@ def crawl_cards(pages: DataFrame, starts: DataFrame) -> DataFrame:
     reached = reached_pages(pages, starts, parsed_pages)
     fetches = ok.select("page_id", "run_id", comparable_url("url").alias("url"))
     reached_fetches = reached.join(fetches, "url").select("start_id", "page_id", "run_id")
-    cards = cards_of(parsed_pages)
+    cards = cards_of(parsed_pages).drop("url")
     return reached_fetches.join(cards, "page_id").select(
         "start_id", "page_id", "run_id", "layout", "card_index", *RAW_FIELDS)
 
@@ -173,7 +170,7 @@ def crawl_cards(pages: DataFrame, starts: DataFrame) -> DataFrame:
 def crawl_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole scrape stage: follow links from every start, extract cards, write the raw CSV feed."""
     cards = crawl_cards(result_pages(spark, tables_dir), search_starts(spark, tables_dir))
-    path = os.path.join(output_dir(spark, "crawl"), "raw_feed")
+    path = os.path.join(job_dir(spark, tables_dir, "crawl"), "raw_feed")
     feed = cards.persist(StorageLevel.MEMORY_AND_DISK)
     write_listings_csv(feed, path)
     return feed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from estately.functions.cleaning import clean_fields
 from estately.plans.cleaning import CLEAN_LISTINGS_SQL, clean_listing_rows, raw_listings
 from estately.schema import CLEAN_TYPES, RAW_FIELDS
-from estately.session import output_dir
+from estately.session import job_dir
 from estately.sources.feeds import feed_records
 from estately.sources.listings_csv import read_csv_strings, read_typed_csv, write_listings_csv
 from estately.sources.tables import read_table
@@ -45,7 +45,7 @@ def ingest_feeds(feed_files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
 def ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid feed record as eight raw string fields, bound by header name."""
     files = read_table(spark, tables_dir, "feed_files")
-    valid, _ = ingest_feeds(files, output_dir(spark, "feeds"))
+    valid, _ = ingest_feeds(files, job_dir(spark, tables_dir, "feeds"))
     valid = valid.withColumn("file_id", F.col("file_id").cast("bigint"))
     return valid.join(files.select("file_id"), "file_id", "left_semi").select(*FEED_KEY, *RAW_FIELDS)
 
@@ -62,7 +62,7 @@ def preprocess_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "feed_files")
     valid = feed_records(files).where(F.col("reason").isNull()).select(*FEED_KEY, *RAW_FIELDS)
     clean = clean_fields(valid, RAW_FIELDS)
-    path = os.path.join(output_dir(spark, "feeds"), "clean_csv")
+    path = os.path.join(job_dir(spark, tables_dir, "feeds"), "clean_csv")
     write_listings_csv(clean, path)
     types = {"file_id": "bigint", "record_no": "int", **{f: CLEAN_TYPES[f].simpleString() for f in RAW_FIELDS}}
     back = read_typed_csv(spark, path, types)
@@ -73,7 +73,7 @@ def preprocess_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw fields written as a CSV feed with a header, then read back by header name."""
     rows = raw_listings(spark, tables_dir).select("listing_id", *RAW_FIELDS)
-    path = os.path.join(output_dir(spark, "csv"), "raw_feed")
+    path = os.path.join(job_dir(spark, tables_dir, "csv"), "raw_feed")
     write_listings_csv(rows, path)
     back = read_csv_strings(spark, path, ["listing_id", *RAW_FIELDS])
     return back.select(F.col("listing_id").cast("bigint").alias("listing_id"), *RAW_FIELDS)
@@ -83,7 +83,7 @@ def clean_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table written as CSV with a header and no index, read back into declared types."""
     cols = ["listing_id", "run_id", *RAW_FIELDS]
     rows = clean_listing_rows(raw_listings(spark, tables_dir)).select(*cols)
-    path = os.path.join(output_dir(spark, "csv"), "clean_table")
+    path = os.path.join(job_dir(spark, tables_dir, "csv"), "clean_table")
     write_listings_csv(rows, path)
     types = {"listing_id": "bigint", "run_id": "bigint", **{f: CLEAN_TYPES[f].simpleString() for f in RAW_FIELDS}}
     return read_typed_csv(spark, path, types)

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "estately.output.dir"
+OUTPUT_DIR_CONF = "spark.estately.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "estately", shuffle_partitions: int = 8,
@@ -62,9 +62,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's durable outputs: ``<estately.output.dir>/<name>``.
+    """A folder for a job's durable outputs: ``<spark.estately.output.dir>/<name>``.
 
-    When ``estately.output.dir`` is unset, outputs go under the checkpoint folder.
+    When ``spark.estately.output.dir`` is unset, outputs go under the checkpoint folder.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:

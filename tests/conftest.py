@@ -24,7 +24,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="estately-test-")
     session = build_session("local[4]", "estately-tests", 8, {
         "spark.checkpoint.dir": os.path.join(work, "ckpt"),
-        "estately.output.dir": os.path.join(work, "out"),
+        "spark.estately.output.dir": os.path.join(work, "out"),
         "spark.driver.memory": "4g",
         "spark.executorEnv.PYTHONPATH": ROOT,
     })
