@@ -1,11 +1,10 @@
 """Whole-column statistics: exact or approximate quantiles, IQR fences, capping.
 
-All columns are summarised in one aggregation pass. Exact quantiles use
-``percentile`` (linear interpolation between order statistics, as pandas
-does); its buffer holds one entry per distinct value, so it suits the listing
-numbers (sizes, floors, years, rounded prices). For columns with very many
-distinct values, ``approx=True`` switches to ``percentile_approx`` with a
-stated rank error of ``1 / accuracy`` of the count.
+Exact quantiles (linear interpolation between order statistics, as pandas
+does) come from ``estately.operators.quantiles``, which narrows each rank with
+distributed histograms and never gathers a column in one task. ``approx=True``
+switches to ``percentile_approx`` (one pass) with a stated rank error of
+``1 / accuracy`` of the count.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estately.operators.quantiles import exact_quantiles
+
 APPROX_ACCURACY = 10000
 
 
@@ -26,10 +27,10 @@ def _counted(c: str) -> Column:
 def medians(df: DataFrame, cols: list[str], approx: bool = False,
             accuracy: int = APPROX_ACCURACY) -> dict[str, float | None]:
     """Median of each column over its non-NULL values (NULL for an empty column)."""
-    if approx:
-        aggs = [F.percentile_approx(_counted(c), 0.5, accuracy).alias(c) for c in cols]
-    else:
-        aggs = [F.percentile(_counted(c), 0.5).alias(c) for c in cols]
+    if not approx:
+        found = exact_quantiles(df, cols, [0.5])
+        return {c: found[c]["q"][0.5] for c in cols}
+    aggs = [F.percentile_approx(_counted(c), 0.5, accuracy).alias(c) for c in cols]
     row = df.agg(*aggs).first()
     return {c: (None if row[c] is None else float(row[c])) for c in cols}
 
@@ -47,27 +48,30 @@ FENCE_SCHEMA = T.StructType([
 
 def fence_values(df: DataFrame, cols: list[str], approx: bool = False, accuracy: int = APPROX_ACCURACY,
                  whisker: float = 1.5) -> dict[str, dict]:
-    """Quartiles and fences ``q1 - 1.5 iqr``, ``q3 + 1.5 iqr`` per column, in one pass."""
+    """Quartiles and fences ``q1 - 1.5 iqr``, ``q3 + 1.5 iqr`` per column."""
+    if not approx:
+        found = exact_quantiles(df, cols, [0.25, 0.75])
+        return {c: _fences(found[c]["m"], found[c]["q"][0.25], found[c]["q"][0.75], whisker) for c in cols}
     aggs = []
     for c in cols:
         v = _counted(c)
-        q = (F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.75)), accuracy) if approx
-             else F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))))
+        q = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
         aggs += [F.count(v).alias(f"m_{c}"), q.alias(f"q_{c}")]
     row = df.agg(*aggs).first()
     out = {}
     for c in cols:
         m, q = int(row[f"m_{c}"]), row[f"q_{c}"]
-        if m == 0 or q is None:
-            out[c] = {"m": m, "q1": None, "q3": None, "iqr": None, "lower": None, "upper": None}
-            continue
-        q1, q3 = float(q[0]), float(q[1])
-        iqr = q3 - q1
-        out[c] = {"m": m, "q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - whisker * iqr,
-                  "upper": q3 + whisker * iqr}
+        out[c] = _fences(m, None if q is None else float(q[0]), None if q is None else float(q[1]), whisker)
     return out
 
 
+def _fences(m: int, q1: float | None, q3: float | None, whisker: float) -> dict:
+    if m == 0 or q1 is None or q3 is None:
+        return {"m": m, "q1": None, "q3": None, "iqr": None, "lower": None, "upper": None}
+    iqr = q3 - q1
+    return {"m": m, "q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - whisker * iqr, "upper": q3 + whisker * iqr}
+
+
 def fences_frame(spark: SparkSession, fences: dict[str, dict]) -> DataFrame:
     """The fences as a small report table, one row per column."""
     rows = [(c, f["m"], f["q1"], f["q3"], f["iqr"], f["lower"], f["upper"]) for c, f in fences.items()]

@@ -174,3 +174,25 @@ def test_size_only_baseline(spark, small_dir):
     r = P.size_only_baseline(spark, small_dir).first()
     assert r["n_test"] == holdout_count(r["n_priced"], 0.2)
     assert 0 <= r["mae"] <= r["rmse"] and r["r2"] <= 1
+
+
+def test_exact_quantiles_match_numpy_on_skewed_data(spark):
+    import numpy as np
+
+    from estately.operators.quantiles import exact_quantiles, order_statistics
+
+    rng = np.random.default_rng(7)
+    hot = np.full(3000, 42.0)
+    spread = rng.lognormal(10, 2, 5000)
+    outliers = np.array([1e15, -1e12, 3.5, 3.5 + 1e-12])
+    values = np.concatenate([hot, spread, outliers])
+    df = spark.createDataFrame([(float(v), float(v) if i % 3 else None) for i, v in enumerate(values)],
+                               "a double, b double")
+    got = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
+    b = np.array([v for i, v in enumerate(values) if i % 3])
+    for name, arr in (("a", values), ("b", b)):
+        assert got[name]["m"] == len(arr)
+        for p in (0.25, 0.5, 0.75):
+            assert got[name]["q"][p] == pytest.approx(np.quantile(arr, p), rel=1e-12)
+    tiny = order_statistics(df, ["a"], {"a": [0, len(values) - 1]}, buckets=4, collect_limit=10)
+    assert tiny[("a", 0)] == values.min() and tiny[("a", len(values) - 1)] == values.max()
