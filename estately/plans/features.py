@@ -94,6 +94,8 @@ def fit_feature_stage(priced_rows: DataFrame, key_cols: list[str] | None = None,
     """
     key_cols = key_cols or LISTING_KEY
     cap_cols = cap_cols or [TARGET]
+    needed = list(dict.fromkeys([*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, *cap_cols, TARGET]))
+    priced_rows = priced_rows.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     imputer = MedianImputer(inputCols=NUMERIC_INPUTS).fit(priced_rows)
     if require_numeric:
         empty = [c for c, m in imputer.median_of().items() if m is None]
@@ -115,7 +117,7 @@ def fit_feature_stage(priced_rows: DataFrame, key_cols: list[str] | None = None,
         inputCols=[c + "_vec" for c in CATEGORICAL_INPUTS] + [c + SCALED_SUFFIX for c in NUMERIC_INPUTS],
         outputCol="features")
     return FeatureStage(key_cols, rows, imputer, fences, indexer, encoder, scaler, assembler, vocab,
-                        persisted=[rows, prepared])
+                        persisted=[rows, prepared, priced_rows])
 
 
 # Jobs over the listing tables ------------------------------------------------
@@ -255,18 +257,26 @@ FEATURE_SET_SCHEMA = T.StructType([
 
 
 def write_feature_set(encoded: DataFrame, path: str) -> None:
-    """Save encoded rows partitioned by split, replacing an earlier copy."""
-    (encoded.withColumn("features", vector_to_array("features"))
-     .write.mode("overwrite").partitionBy("split").parquet(path))
+    """Save encoded rows partitioned by split, replacing an earlier copy.
+
+    Vectors are stored as MLlib vectors, which keep one-hot rows sparse on
+    disk; readers that need plain arrays convert on read.
+    """
+    encoded.write.mode("overwrite").partitionBy("split").parquet(path)
 
 
-def read_feature_set(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
-    """Load a saved feature set; ``split`` reads only that partition folder."""
+def read_feature_set(spark: SparkSession, path: str, split: str | None = None, as_array: bool = True) -> DataFrame:
+    """Load a saved feature set; ``split`` reads only that partition folder.
+
+    ``features`` comes back as ``array<double>`` (or as the stored vector
+    with ``as_array=False``, for model fitting).
+    """
     df = spark.read.parquet(path)
     if split is not None:
         df = df.where(F.col("split") == split)
     cols = [c for c in df.columns if c not in ("split", "features", "label")]
-    return df.select(*cols, "split", "features", "label")
+    features = vector_to_array("features").alias("features") if as_array else F.col("features")
+    return df.select(*cols, "split", features, "label")
 
 
 def run_feature_stage(priced_rows: DataFrame, out_dir: str, key_cols: list[str] | None = None) -> FeatureStage:

@@ -25,7 +25,6 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressionModel,
     RandomForestRegressor,
@@ -91,10 +90,6 @@ def _model_class(family: str):
             "boosting": GBTRegressionModel}[family]
 
 
-def as_vectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", array_to_vector("features"))
-
-
 class TrainingStage:
     """Fits, scores and records candidates over a saved feature set."""
 
@@ -107,8 +102,8 @@ class TrainingStage:
         self._models: dict[int, object] = {}
         self._metrics: dict[int, dict] = {}
         path = os.path.join(feature_dir, "features")
-        self.train = as_vectors(read_feature_set(spark, path, "train")).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = as_vectors(read_feature_set(spark, path, "test")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.train = read_feature_set(spark, path, "train", as_array=False).persist(StorageLevel.MEMORY_AND_DISK)
+        self.test = read_feature_set(spark, path, "test", as_array=False).persist(StorageLevel.MEMORY_AND_DISK)
         self.feature_dir = feature_dir
 
     def _model_path(self, c: dict) -> str:
