@@ -115,7 +115,7 @@ def dedupe_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_rows(raw_listings(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the cleaning jobs, over views named like the tables.
+# Equivalent SQL (DuckDB) for the cleaning jobs, over views named like the tables.
 
 SQL_WHITESPACE = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}\x{0b}]"
 SQL_NON_WHITESPACE = r"[^\s\p{Z}\x{1c}-\x{1f}\x{85}\x{0b}]"

@@ -329,7 +329,7 @@ def size_only_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(n_priced, metrics["n"], slope, intercept, metrics["mae"], metrics["rmse"], metrics["r2"])], schema)
 
 
-# Reference SQL (DuckDB) for the split-independent feature jobs.
+# Equivalent SQL (DuckDB) for the split-independent feature jobs.
 
 
 PRICED_SQL = f"WITH clean AS ({CLEAN_LISTINGS_SQL}), priced AS (SELECT * FROM clean WHERE price IS NOT NULL)"

@@ -89,7 +89,7 @@ def clean_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_typed_csv(spark, path, types)
 
 
-# Reference SQL (DuckDB): a lossless round trip returns the rows as written.
+# Equivalent SQL (DuckDB): a lossless round trip returns the rows as written.
 
 
 RAW_CSV_ROUNDTRIP_SQL = (

@@ -137,7 +137,7 @@ def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_view(state)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 LATEST_CRAWL_SNAPSHOT_SQL = (
     "WITH latest AS (SELECT run_id FROM crawl_runs WHERE status = 'succeeded'"

@@ -51,7 +51,7 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("price") - F.col("previous_price")).alias("change")))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 _SIGHTINGS_SQL = ("WITH c AS (" + CLEAN_LISTINGS_SELECT + " FROM raw_listings), "
                   "s AS (SELECT DISTINCT * FROM c)")

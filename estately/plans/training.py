@@ -90,6 +90,12 @@ def _model_class(family: str):
             "boosting": GBTRegressionModel}[family]
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core, so tree fits use the whole cluster on small sets."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class TrainingStage:
     """Fits, scores and records candidates over a saved feature set."""
 
@@ -102,8 +108,10 @@ class TrainingStage:
         self._models: dict[int, object] = {}
         self._metrics: dict[int, dict] = {}
         path = os.path.join(feature_dir, "features")
-        self.train = read_feature_set(spark, path, "train", as_array=False).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = read_feature_set(spark, path, "test", as_array=False).persist(StorageLevel.MEMORY_AND_DISK)
+        self.train = _spread(read_feature_set(spark, path, "train", as_array=False)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self.test = _spread(read_feature_set(spark, path, "test", as_array=False)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         self.feature_dir = feature_dir
 
     def _model_path(self, c: dict) -> str:

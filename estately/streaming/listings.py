@@ -126,7 +126,7 @@ def stream_run_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
                               for c in ["rows", "listings", "priced"]])
 
 
-# Reference SQL (DuckDB): what each stream holds once the whole table has arrived.
+# Equivalent SQL (DuckDB): what each stream holds once the whole table has arrived.
 
 STREAM_CLEAN_LISTINGS_SQL = CLEAN_LISTINGS_SQL
 

@@ -1,4 +1,4 @@
-"""Field cleaners: literal cases, the null-token rule, and reference SQL over the tables."""
+"""Field cleaners: literal cases, the null-token rule, and equivalent SQL over the tables."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +63,7 @@ def test_null_tokens_exact(spark):
 
 def test_clean_listing_rows_applies_tokens_before_and_after(spark):
     schema = "listing_id bigint, run_id bigint, scraped_at timestamp, " + ", ".join(f"{f} string" for f in RAW_FIELDS)
+    # Two made-up raw listing rows.
     rows = [
         (1, 1, None, ", София", "N/A", "NA апартамент", "", " Тухла ", "null", "Партер", "Първи "),
         (2, 1, None, "NA, София", "12 000 €", "  ", "55 кв.м", "NA", "2001 г.", "5 етаж", ""),
@@ -91,7 +92,7 @@ SQL_QUERIES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_QUERIES, ids=[n for n, _ in SQL_QUERIES])
-def test_against_reference_sql(spark, odd_dir, name, sql):
+def test_against_equivalent_sql(spark, odd_dir, name, sql):
     assert assert_same_rows(getattr(P, name)(spark, odd_dir), odd_dir, sql) > 0
 
 

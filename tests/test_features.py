@@ -1,4 +1,4 @@
-"""Feature operators: numeric cases, split invariants, encoder, scaler, reference SQL."""
+"""Feature operators: numeric cases, split invariants, encoder, scaler, equivalent SQL."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,7 +128,7 @@ SQL_QUERIES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_QUERIES, ids=[n for n, _ in SQL_QUERIES])
-def test_against_reference_sql(spark, odd_dir, name, sql):
+def test_against_equivalent_sql(spark, odd_dir, name, sql):
     assert assert_same_rows(getattr(P, name)(spark, odd_dir), odd_dir, sql) > 0
 
 

@@ -19,6 +19,7 @@ def test_scanner_quotes_newlines_crlf_bom():
 
 def test_records_validation_and_binding():
     reordered = "price,location,size,property_type,construction_type,year_built,floor_number,floor_type"
+    # A made-up feed file: one good record, one short, one long, and a cut-off last record.
     text = (reordered + "\n"
             + "125 000 €,\"Лозенец, София\",85 кв.м,N/A,,2008 г.,3 етаж,Първи\n"
             + "1,2,3\n"
@@ -57,6 +58,6 @@ def test_csv_writer_keeps_text(spark, tmp_path):
     assert back == want
 
 
-def test_roundtrips_against_reference_sql(spark, odd_dir):
+def test_roundtrips_against_equivalent_sql(spark, odd_dir):
     assert assert_same_rows(P.raw_csv_roundtrip(spark, odd_dir), odd_dir, P.RAW_CSV_ROUNDTRIP_SQL) > 0
     assert assert_same_rows(P.clean_csv_roundtrip(spark, odd_dir), odd_dir, P.CLEAN_CSV_ROUNDTRIP_SQL) > 0

@@ -30,7 +30,7 @@ def test_current_state_is_order_free(spark, odd_dir):
     assert _rows(current_view(merged)) == _rows(once) == _rows(current_view(again))
 
 
-def test_upsert_matches_reference_sql(spark, odd_dir):
+def test_upsert_matches_equivalent_sql(spark, odd_dir):
     assert assert_same_rows(INC.upsert_current_listings(spark, odd_dir), odd_dir,
                             INC.UPSERT_CURRENT_LISTINGS_SQL) > 0
 
@@ -60,11 +60,11 @@ def test_resume_extraction_processes_each_page_once(spark, odd_dir, tmp_path):
     assert _rows(done) == _rows(again) == _rows(want)
 
 
-def test_latest_snapshot_matches_reference_sql(spark, odd_dir):
+def test_latest_snapshot_matches_equivalent_sql(spark, odd_dir):
     assert assert_same_rows(INC.latest_crawl_snapshot(spark, odd_dir), odd_dir, INC.LATEST_CRAWL_SNAPSHOT_SQL) > 0
 
 
-def test_streams_match_reference_sql_and_survive_reruns(spark, odd_dir):
+def test_streams_match_equivalent_sql_and_survive_reruns(spark, odd_dir):
     for name in ["stream_clean_listings", "stream_dedupe_listings", "stream_current_listings",
                  "stream_run_progress"]:
         for _ in range(2):

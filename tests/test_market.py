@@ -1,4 +1,4 @@
-"""Market reports against reference SQL."""
+"""Market reports against equivalent SQL."""
 
 import pytest
 
