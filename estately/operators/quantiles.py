@@ -8,14 +8,16 @@ the values inside its current range (equal-width buckets; only the bucket
 counts, minima and maxima reach the driver), then shrinks the range to the
 bucket holding the rank. A range that holds a single distinct value gives the
 answer; one small enough is collected once, as distinct values with counts.
-Every round is one scan with map-side partial aggregation, so hot values and
-skewed columns cost no more than other data.
+Every round is one scan of a persisted two-column projection with map-side
+partial aggregation, so hot values and skewed columns cost no more than
+other data, and the input is computed once.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,23 +36,26 @@ def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
 
-def _summary(df: DataFrame, cols: list[str]) -> dict[int, dict]:
+def _summary(long: DataFrame, n_cols: int) -> dict[int, dict]:
     """Per column position: count, min and max of the counted values, in one pass."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _counted(c)
-        aggs += [F.count(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    return {i: {"m": int(row[f"m{i}"]), "lo": row[f"lo{i}"], "hi": row[f"hi{i}"]} for i in range(len(cols))}
+    rows = {r["k"]: r for r in long.groupBy("k").agg(
+        F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    return {i: ({"m": int(rows[i]["m"]), "lo": rows[i]["lo"], "hi": rows[i]["hi"]} if i in rows
+                else {"m": 0, "lo": None, "hi": None}) for i in range(n_cols)}
 
 
 def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]],
                      buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT,
-                     summary: dict[int, dict] | None = None) -> dict[tuple[str, int], float]:
-    """The value at each 0-based ``rank`` (ascending) of each column."""
+                     long: DataFrame | None = None, summary: dict[int, dict] | None = None
+                     ) -> dict[tuple[str, int], float]:
+    """The value at each 0-based ``rank`` (ascending) of each column.
+
+    ``long`` may pass in the (persisted) long form of ``df`` so the rounds do
+    not recompute the input.
+    """
     spark = df.sparkSession
-    long = _long_form(df, cols)
-    stats = {k: v for k, v in (summary or _summary(df, cols)).items() if v["m"] > 0}
+    long = long if long is not None else _long_form(df, cols)
+    stats = {k: v for k, v in (summary or _summary(long, len(cols))).items() if v["m"] > 0}
     # Open targets: id -> [column index, rank, lo, hi, rank offset of lo].
     targets = {}
     for i, c in enumerate(cols):
@@ -111,14 +116,16 @@ def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]]
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict]:
     """Per column: ``m`` (values counted) and the interpolated quantile at each ``p`` (None when empty)."""
-    summary = _summary(df, cols)
+    long = _long_form(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = _summary(long, len(cols))
     m = {c: summary[i]["m"] for i, c in enumerate(cols)}
     ranks = {}
     for c in cols:
         if m[c] > 0:
             positions = [(m[c] - 1) * p for p in probs]
             ranks[c] = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
-    stats = order_statistics(df, cols, ranks, summary=summary) if ranks else {}
+    stats = order_statistics(df, cols, ranks, long=long, summary=summary) if ranks else {}
+    long.unpersist()
     out = {}
     for c in cols:
         qs = {}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from estately.plans.cleaning import CLEAN_LISTINGS_SELECT, clean_listing_rows, raw_listings
 from estately.schema import RAW_FIELDS
+from estately.sources.tables import read_table
 
 
 def sightings(clean: DataFrame) -> DataFrame:
@@ -51,6 +52,25 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("price") - F.col("previous_price")).alias("change")))
 
 
+def latest_succeeded_runs(crawl_runs: DataFrame, n: int = 2) -> list[int]:
+    """The ``n`` most recent succeeded crawls by ``started_at`` (ties: greater ``run_id``), newest first."""
+    rows = (crawl_runs.where(F.col("status") == "succeeded")
+            .orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(n).collect())
+    return [int(r["run_id"]) for r in rows]
+
+
+def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adverts seen in the previous succeeded crawl but not in the latest one: likely removals."""
+    runs = latest_succeeded_runs(read_table(spark, tables_dir, "crawl_runs"))
+    clean = clean_listing_rows(raw_listings(spark, tables_dir))
+    if len(runs) < 2:
+        return sightings(clean).limit(0).select("listing_id", "run_id", "scraped_at", "location", "price")
+    latest, previous = runs
+    before = sightings(clean.where(F.col("run_id") == previous))
+    now = raw_listings(spark, tables_dir).where(F.col("run_id") == latest).select("listing_id")
+    return before.join(now, "listing_id", "left_anti").select("listing_id", "run_id", "scraped_at", "location", "price")
+
+
 # Equivalent SQL (DuckDB).
 
 _SIGHTINGS_SQL = ("WITH c AS (" + CLEAN_LISTINGS_SELECT + " FROM raw_listings), "
@@ -68,3 +88,11 @@ PRICE_CHANGES_SQL = (
     " AS previous_price FROM s WHERE price IS NOT NULL)"
     " SELECT listing_id, run_id, scraped_at, previous_price, price, price - previous_price AS change"
     " FROM p WHERE previous_price IS NOT NULL AND previous_price <> price")
+
+STALE_LISTINGS_SQL = (
+    "WITH r AS (SELECT run_id, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS k"
+    " FROM crawl_runs WHERE status = 'succeeded'), "
+    "c AS (" + CLEAN_LISTINGS_SELECT + " FROM raw_listings), s AS (SELECT DISTINCT * FROM c)"
+    " SELECT listing_id, run_id, scraped_at, location, price FROM s"
+    " WHERE run_id = (SELECT run_id FROM r WHERE k = 2)"
+    " AND listing_id NOT IN (SELECT listing_id FROM raw_listings WHERE run_id = (SELECT run_id FROM r WHERE k = 1))")

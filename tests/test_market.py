@@ -6,6 +6,6 @@ from estately.plans import market as M
 from oracle import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["neighbourhood_prices", "price_changes"])
+@pytest.mark.parametrize("name", ["neighbourhood_prices", "price_changes", "stale_listings"])
 def test_market_reports(spark, odd_dir, name):
     assert assert_same_rows(getattr(M, name)(spark, odd_dir), odd_dir, getattr(M, name.upper() + "_SQL")) > 0
