@@ -114,3 +114,26 @@ def test_training_stage_laws_and_pipeline_roundtrip(spark, small_dir, tmp_path):
 
 def test_reruns_use_separate_folders_per_data_folder(spark, small_dir, odd_dir):
     assert artifact_dir(spark, small_dir, "x") != artifact_dir(spark, odd_dir, "x")
+
+
+def test_streams_resume_when_new_files_arrive(spark, odd_dir, tmp_path):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("crawl_runs", "result_pages", "search_starts"):
+        shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), tables / f"{name}.parquet")
+    raw = pq.read_table(os.path.join(odd_dir, "raw_listings.parquet"))
+    half = raw.num_rows // 2
+    pq.write_table(raw.slice(0, half), tables / "raw_listings.parquet")
+    first = ST.stream_clean_listings(spark, str(tables)).count()
+    progress_first = {r["run_id"]: r["rows"] for r in ST.stream_run_progress(spark, str(tables)).collect()}
+    pq.write_table(raw.slice(half), tables / "raw_listings-2.parquet")
+    second = ST.stream_clean_listings(spark, str(tables)).count()
+    progress = {r["run_id"]: r["rows"] for r in ST.stream_run_progress(spark, str(tables)).collect()}
+    current = ST.stream_current_listings(spark, str(tables))
+    assert first == half and second == raw.num_rows
+    assert sum(progress_first.values()) == half and sum(progress.values()) == raw.num_rows
+    assert assert_same_rows(current, odd_dir, INC.UPSERT_CURRENT_LISTINGS_SQL) > 0
