@@ -36,11 +36,38 @@ from pyspark.sql import types as T
 from estately.operators.metrics import regression_metrics
 from estately.plans.features import artifact_dir, priced_listings, read_feature_set, run_feature_stage
 from estately.schema import LISTING_KEY
-from estately.session import path_exists
+from estately.session import checkpoint_dir, path_exists
 from estately.sources.tables import read_table
 
 DEFAULT_FOREST_DEPTH = 10
 
+# Tree settings for large inputs: cache each row's node id between levels (less
+# data sent per level on deep trees) and checkpoint that cache every 10
+# iterations to the shared folder, so lineage stays short across 200 rounds.
+TREE_SCALE_SETTINGS = {"cacheNodeIds": True, "checkpointInterval": 10}
+
+
+def _memory_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2 ** 20
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    """Node-statistics budget per task: a quarter of an executor's heap per task slot, at most 256 MB.
+
+    Every concurrently running task holds its own buffer, so a fixed budget
+    can overflow executors with many slots and little memory.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2 ** 20
+        slots = sc.defaultParallelism
+    else:
+        heap = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
+        slots = int(spark.conf.get("spark.executor.cores", "1"))
+    return int(max(16, min(256, heap / (4 * max(1, slots)))))
+
 METRICS_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("model_name", T.StringType()),
     T.StructField("params", T.StringType()), T.StructField("n_test", T.LongType()),
@@ -62,7 +89,7 @@ def candidate_rows(spark: SparkSession, tables_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def estimator_for(candidate: dict):
+def estimator_for(candidate: dict, memory_mb: int = 256):
     """The MLlib estimator for one candidate row."""
     family = candidate["family"]
     p = json.loads(candidate["params"] or "{}")
@@ -76,12 +103,13 @@ def estimator_for(candidate: dict):
         return RandomForestRegressor(
             numTrees=int(p.get("n_trees", 200)), maxDepth=int(depth) if depth else DEFAULT_FOREST_DEPTH,
             featureSubsetStrategy="all" if p.get("features_per_split", "all") == "all" else "onethird",
-            bootstrap=bool(p.get("bootstrap", True)), subsamplingRate=1.0, impurity="variance", seed=seed)
+            bootstrap=bool(p.get("bootstrap", True)), subsamplingRate=1.0, impurity="variance", seed=seed,
+            maxMemoryInMB=memory_mb, **TREE_SCALE_SETTINGS)
     if family == "boosting":
         return GBTRegressor(
             maxIter=int(p.get("n_rounds", 200)), maxDepth=int(p.get("max_depth", 3)),
             stepSize=float(p.get("learning_rate", 0.1)) / 2.0, lossType="squared", subsamplingRate=1.0,
-            featureSubsetStrategy="all", seed=seed)
+            featureSubsetStrategy="all", seed=seed, maxMemoryInMB=memory_mb, **TREE_SCALE_SETTINGS)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -128,7 +156,8 @@ class TrainingStage:
         if self.resume and path_exists(self.spark, os.path.join(path, "metadata")):
             model = _model_class(c["family"]).load(path)
         else:
-            model = estimator_for(c).fit(self.train)
+            checkpoint_dir(self.spark)
+            model = estimator_for(c, tree_memory_mb(self.spark)).fit(self.train)
             model.write().overwrite().save(path)
         self._models[c["position"]] = model
         return model
