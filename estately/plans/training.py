@@ -5,7 +5,8 @@ JSON settings) and map onto MLlib estimators:
 
 - ``linear``: least squares with a free intercept and no penalty, solved from
   the normal equations aggregated over the train rows (one pass; a singular
-  system falls back to an iterative solver on the small Gram matrix).
+  system, as one-hot blocks with an intercept are, falls back to an iterative
+  solver on the small Gram matrix, run to a tight tolerance).
 - ``forest``: ``RandomForestRegressor`` with bootstrap samples and every
   feature considered at each split. A forest with no depth limit is grown to
   depth ``DEFAULT_FOREST_DEPTH`` (Spark caps tree depth at 30).
@@ -97,7 +98,7 @@ def estimator_for(candidate: dict, memory_mb: int = 256):
     if family == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0,
                                 fitIntercept=bool(p.get("fit_intercept", True)), solver="normal",
-                                standardization=False)
+                                standardization=False, maxIter=1000, tol=1e-12)
     if family == "forest":
         depth = p.get("max_depth")
         return RandomForestRegressor(
