@@ -4,9 +4,9 @@ The quantile at ``p`` over ``m`` values is the value at 0-based position
 ``(m - 1) p``, interpolated linearly between the neighbouring order statistics
 (pandas' and SQL ``percentile`` semantics). Order statistics are found by
 narrowing: each round computes, for every rank still sought, a histogram of
-the values inside its current range (equal-width buckets; only the bucket
-counts, minima and maxima reach the driver), then shrinks the range to the
-bucket holding the rank. A range that holds a single distinct value gives the
+the values inside its current range (equal-width buckets of ``asinh(v)``; only
+the bucket counts, minima and maxima reach the driver), then shrinks the range
+to the bucket holding the rank. A range that holds a single distinct value gives the
 answer; one small enough is collected once, as distinct values with counts.
 Every round is one scan of a persisted two-column projection with map-side
 partial aggregation, so hot values and skewed columns cost no more than
@@ -30,6 +30,11 @@ def _counted(c: str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
+def _scale(v: Column) -> Column:
+    """asinh of the value clamped to the finite doubles (infinities share the end buckets)."""
+    return F.asinh(F.least(F.greatest(v, F.lit(-1.7e308)), F.lit(1.7e308)))
+
+
 def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     """``k`` (column position) and ``v`` (non-NULL, non-NaN value as double)."""
     pairs = F.array(*[F.struct(F.lit(i).alias("k"), _counted(c).alias("v")) for i, c in enumerate(cols)])
@@ -74,8 +79,13 @@ def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]]
         ranges = spark.createDataFrame(
             [(t, targets[t][0], float(targets[t][2]), float(targets[t][3])) for t in open_ids],
             "t int, k int, lo double, hi double")
-        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+        # Equal-width buckets on asinh(v): monotone, so ranks are kept, and close
+        # to logarithmic for large values, so a heavy tail does not crowd the
+        # bulk of a column into one bucket.
+        t_lo, t_hi = _scale(F.col("lo")), _scale(F.col("hi"))
+        width = (t_hi - t_lo) / F.lit(buckets)
+        scaled = F.when(width > 0, F.floor((_scale(F.col("v")) - t_lo) / width)).otherwise(F.lit(0))
+        bucket = F.greatest(F.least(scaled, F.lit(buckets - 1)), F.lit(0)).cast("int")
         hist = (long.join(F.broadcast(ranges), "k")
                 .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
                 .groupBy("t", bucket.alias("b"))

@@ -196,3 +196,19 @@ def test_exact_quantiles_match_numpy_on_skewed_data(spark):
             assert got[name]["q"][p] == pytest.approx(np.quantile(arr, p), rel=1e-12)
     tiny = order_statistics(df, ["a"], {"a": [0, len(values) - 1]}, buckets=4, collect_limit=10)
     assert tiny[("a", 0)] == values.min() and tiny[("a", len(values) - 1)] == values.max()
+
+
+def test_exact_quantiles_with_infinities(spark):
+    import numpy as np
+
+    from estately.operators.quantiles import exact_quantiles
+
+    values = [float("-inf"), -5.0, 0.0, 1.0, 2.0, 3.0, 1e300, float("inf")] * 3
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(df, ["v"], [0.25, 0.5, 0.75])["v"]["q"]
+    arr = np.sort(np.array(values))
+    for p in (0.25, 0.5, 0.75):
+        pos = (len(arr) - 1) * p
+        lo, hi = arr[int(np.floor(pos))], arr[int(np.ceil(pos))]
+        want = lo if lo == hi else lo + (pos - np.floor(pos)) * (hi - lo)
+        assert got[p] == want
