@@ -65,6 +65,11 @@ def fence_values(df: DataFrame, cols: list[str], approx: bool = False, accuracy:
     return out
 
 
+def fences_from(m: int, q1: float | None, q3: float | None, whisker: float = 1.5) -> dict:
+    """Fences from known quartiles (all None when there are no values)."""
+    return _fences(m, q1, q3, whisker)
+
+
 def _fences(m: int, q1: float | None, q3: float | None, whisker: float) -> dict:
     if m == 0 or q1 is None or q3 is None:
         return {"m": m, "q1": None, "q3": None, "iqr": None, "lower": None, "upper": None}

@@ -8,6 +8,7 @@ Only the price is capped; the numeric inputs keep their outliers.
 
 from __future__ import annotations
 
+import math
 import os
 from dataclasses import dataclass, field
 
@@ -25,7 +26,8 @@ from estately.operators.stages import (
     CategoryFiller, ListingCleaner, MedianImputer, MedianImputerModel, PopulationScaler,
     category_counts, fit_one_hot,
 )
-from estately.operators.stats import cap_columns, fence_values, fences_frame
+from estately.operators.quantiles import exact_quantiles
+from estately.operators.stats import cap_columns, fence_values, fences_from, fences_frame
 from estately.plans.cleaning import CLEAN_LISTINGS_SQL, clean_listing_rows, raw_listings
 from estately.schema import CATEGORICAL_INPUTS, LISTING_KEY, NUMERIC_INPUTS, TARGET
 from estately.session import job_dir
@@ -96,12 +98,14 @@ def fit_feature_stage(priced_rows: DataFrame, key_cols: list[str] | None = None,
     cap_cols = cap_cols or [TARGET]
     needed = list(dict.fromkeys([*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, *cap_cols, TARGET]))
     priced_rows = priced_rows.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
-    imputer = MedianImputer(inputCols=NUMERIC_INPUTS).fit(priced_rows)
+    found = exact_quantiles(priced_rows, list(dict.fromkeys([*NUMERIC_INPUTS, *cap_cols])), [0.25, 0.5, 0.75])
+    imputer = MedianImputerModel(inputCols=NUMERIC_INPUTS, medians=[
+        math.nan if found[c]["q"][0.5] is None else found[c]["q"][0.5] for c in NUMERIC_INPUTS])
     if require_numeric:
         empty = [c for c, m in imputer.median_of().items() if m is None]
         if empty:
             raise ValueError(f"numeric input column(s) {', '.join(empty)} have no value in any priced row")
-    fences = fence_values(priced_rows, cap_cols)
+    fences = {c: fences_from(found[c]["m"], found[c]["q"][0.25], found[c]["q"][0.75]) for c in cap_cols}
     labelled = cap_columns(priced_rows, fences, {TARGET: "label"} if cap_cols == [TARGET] else None)
     if "label" not in labelled.columns:
         labelled = labelled.withColumn("label", F.col(TARGET).cast("double"))

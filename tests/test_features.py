@@ -212,3 +212,19 @@ def test_exact_quantiles_with_infinities(spark):
         lo, hi = arr[int(np.floor(pos))], arr[int(np.ceil(pos))]
         want = lo if lo == hi else lo + (pos - np.floor(pos)) * (hi - lo)
         assert got[p] == want
+
+
+def test_split_with_second_histogram(spark, monkeypatch):
+    import estately.operators.split as split_module
+
+    monkeypatch.setattr(split_module, "DIRECT_LIMIT", 0)
+    rows = [(0, 0)] * 300 + [(i, 1) for i in range(1, 701)]
+    df = spark.createDataFrame(rows, "listing_id bigint, run_id bigint")
+    two_level = {(r[0], r[1], r[2]) for r in
+                 split_module.train_test_split(df.where("listing_id > 0"), ["listing_id", "run_id"]).collect()}
+    out = split_module.train_test_split(df, ["listing_id", "run_id"])
+    assert _split_counts(out)["test"] == 200 and out.count() == 1000
+    monkeypatch.setattr(split_module, "DIRECT_LIMIT", 200_000)
+    one_level = {(r[0], r[1], r[2]) for r in
+                 split_module.train_test_split(df.where("listing_id > 0"), ["listing_id", "run_id"]).collect()}
+    assert two_level == one_level
