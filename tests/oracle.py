@@ -11,16 +11,6 @@ import numpy as np
 import pandas as pd
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            view = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
-    return con.execute(sql).df()
-
-
 def _norm(v):
     if v is None:
         return (0, "")
