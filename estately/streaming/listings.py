@@ -23,19 +23,19 @@ from estately.plans.cleaning import CLEAN_LISTINGS_SQL, sql_clean_expr
 from estately.plans.incremental import UPSERT_CURRENT_LISTINGS_SQL, state_versions, upsert_current
 from estately.schema import RAW_FIELDS
 from estately.session import job_dir, path_exists
-from estately.sources.tables import read_table
+from estately.sources.tables import read_table, table_path, zoned_timestamps
 
 RAW_COLUMNS = ["listing_id", "run_id", "scraped_at", *RAW_FIELDS]
 
 
 def raw_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The raw listing table as a stream of new files, in stored order."""
-    schema = read_table(spark, tables_dir, "raw_listings").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", "raw_listings*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(tables_dir)
-            .select(*RAW_COLUMNS))
+    schema = spark.read.parquet(table_path(tables_dir, "raw_listings")).schema
+    stream = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", "raw_listings*.parquet")
+              .option("maxFilesPerTrigger", files_per_batch)
+              .parquet(tables_dir))
+    return zoned_timestamps(stream).select(*RAW_COLUMNS)
 
 
 def _run(query) -> None:
