@@ -100,6 +100,21 @@ def test_training_stage_laws_and_pipeline_roundtrip(spark, small_dir, tmp_path):
     b = {(r[0], r[1]): r[2] for r in reloaded.transform(raw).select("listing_id", "run_id", "prediction").collect()}
     assert a == b and all(v is not None and np.isfinite(v) for v in a.values())
 
+    # Drift report: per run, priced sightings and the mean gap between prediction and price.
+    from estately.plans.scoring import drift_report
+
+    drift = {r["run_id"]: r for r in drift_report(full, raw).collect()}
+    clean = {(r["listing_id"], r["run_id"]): r["price"] for r in
+             clean_listing_rows(raw).select("listing_id", "run_id", "price").collect()}
+    gaps = {}
+    for (lid, run), price in clean.items():
+        if price is not None:
+            gaps.setdefault(run, []).append(a[(lid, run)] - price)
+    assert set(drift) == set(gaps)
+    for run, values in gaps.items():
+        assert drift[run]["priced"] == len(values)
+        assert abs(drift[run]["mean_gap"] - np.mean(values)) <= 1e-6 * max(1.0, abs(np.mean(values)))
+
     # Least squares agrees with numpy on the train rows' fitted values.
     train = stage.train.select("features", "label").collect()
     x = np.array([r["features"].toArray() for r in train])
