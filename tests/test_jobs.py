@@ -152,3 +152,22 @@ def test_streams_resume_when_new_files_arrive(spark, odd_dir, tmp_path):
     assert first == half and second == raw.num_rows
     assert sum(progress_first.values()) == half and sum(progress.values()) == raw.num_rows
     assert assert_same_rows(current, odd_dir, INC.UPSERT_CURRENT_LISTINGS_SQL) > 0
+
+
+def test_retrain_from_pages_writes_everything(spark, odd_dir, tmp_path):
+    from estately.operators.split import holdout_count
+    from estately.plans.retrain import retrain_pages
+    from estately.session import path_exists
+
+    out = str(tmp_path / "retrain")
+    board = retrain_pages(spark, odd_dir, out, QUICK_CANDIDATES).collect()
+    assert len(board) == len(QUICK_CANDIDATES) and sum(r["is_best"] for r in board) == 1
+    n = board[0]["n_train"] + board[0]["n_test"]
+    assert n > 0 and board[0]["n_test"] == holdout_count(n, 0.2)
+    for r in board:
+        assert 0 <= r["mae"] <= r["rmse"] and r["r2"] <= 1
+    for part in ("raw_feed/_SUCCESS", "clean/_SUCCESS", "features/_SUCCESS", "feature_model/metadata",
+                 "training/best_model/metadata", "training/full_pipeline/metadata"):
+        assert path_exists(spark, os.path.join(out, part)), part
+    again = retrain_pages(spark, odd_dir, out, QUICK_CANDIDATES).collect()
+    assert [(r["position"], r["n_test"]) for r in again] == [(r["position"], r["n_test"]) for r in board]
