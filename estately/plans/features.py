@@ -312,9 +312,11 @@ def feature_set_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def size_only_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well floor area alone predicts the asking price: a one-feature line and its test error."""
-    rows = priced_listings(spark, tables_dir)
-    imputer = MedianImputer(inputCols=["size"]).fit(rows)
-    fences = fence_values(rows, [TARGET])
+    rows = priced_listings(spark, tables_dir).select(*LISTING_KEY, "size", TARGET).persist(StorageLevel.MEMORY_AND_DISK)
+    found = exact_quantiles(rows, ["size", TARGET], [0.25, 0.5, 0.75])
+    median = found["size"]["q"][0.5]
+    imputer = MedianImputerModel(inputCols=["size"], medians=[math.nan if median is None else median])
+    fences = {TARGET: fences_from(found[TARGET]["m"], found[TARGET]["q"][0.25], found[TARGET]["q"][0.75])}
     data = cap_columns(imputer.transform(rows), fences, {TARGET: "label"}).select(*LISTING_KEY, "size", "label")
     data = split_rows(data, LISTING_KEY, TEST_FRACTION, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     fit = data.where(F.col("split") == "train").agg(
@@ -327,6 +329,7 @@ def size_only_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = regression_metrics(test).first()
     n_priced = data.count()
     data.unpersist()
+    rows.unpersist()
     schema = ("n_priced bigint, n_test bigint, slope double, intercept double, mae double, rmse double, "
               "r2 double")
     return spark.createDataFrame(
