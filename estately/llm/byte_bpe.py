@@ -30,10 +30,10 @@ REMEMBERED = 800_000
 LONG_BYTES = 256
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Read a rank file: one base64 token and its rank per line."""
-    rows = spark.read.text(path).where("value != ''").collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in rows)}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Read a rank file on the driver: one base64 token and its rank per line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -297,10 +297,14 @@ def decode_text(spark: SparkSession, df: DataFrame, ranks: dict[bytes, int], ids
     return with_made_column(df, ids_col, bytes_col, "binary", convert)
 
 
-def token_roundtrip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+def default_ranks() -> dict[bytes, int]:
+    """The ranks of the vocabulary in the folder that the environment names as TOKENIZER_DIR."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def token_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again: token counts, and digests of ids and bytes."""
-    path = ranks_path or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = read_ranks(spark, path)
+    ranks = default_ranks()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = decode_text(spark, encode_text(spark, docs, ranks).drop("text"), ranks)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
