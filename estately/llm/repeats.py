@@ -30,8 +30,10 @@ ANCHOR = 12
 #: Most bytes of a chunk, so that its length fits one byte.
 CHUNK = 255
 #: Text that one shard should hold, and the most whose suffixes are sorted together.
-SHARD_TARGET = 24 << 20
-SHARD_BYTES = 8 << 20
+SHARD_TARGET = 8 << 20
+SHARD_BYTES = 4 << 20
+#: Text of whole documents that is cut at a time.
+BATCH_BYTES = 12 << 20
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FAR = np.iinfo(np.int64).max
 
@@ -113,46 +115,56 @@ def _pack(*arrays: np.ndarray) -> bytes:
 def _to_shards(length: int, shards: int):
     """Batches of (id, text) to packed chunks by shard.
 
-    Of equal chunks in one batch only the smallest id's carries its text on: the others are
-    known to be repeats, so a passage that very many documents hold reaches its shard once
-    per batch.
+    Of equal chunks that are cut together only the smallest id's carries its text on: the
+    others are known to be repeats, so a passage that very many documents hold reaches its
+    shard as text once per BATCH_BYTES.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             data, offsets = text_bytes(batch.column(1))
-            found = []
-            for a, b in whole_row_chunks(offsets):
+            for a, b in whole_row_chunks(offsets, BATCH_BYTES):
                 base = offsets[a]
-                starts, sizes, rows, least, content = _cut(data[base:offsets[b]], offsets[a:b + 1] - base, length)
-                found.append((starts + base, sizes, rows + a, least, content))
-            if not found:
-                continue
-            starts, sizes, rows, least, content = (np.concatenate(x) for x in zip(*found))
-            _, same = np.unique(content, return_inverse=True)
-            smallest = np.full(same.max(initial=-1) + 1, _FAR)
-            np.minimum.at(smallest, same, ids[rows])
-            repeat = ids[rows] > smallest[same]
-            shard = (least % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((starts, ids[rows], shard))
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            out = []
-            for s in np.flatnonzero(np.diff(cuts)):
-                mine = order[cuts[s]:cuts[s + 1]]
-                text = mine[~repeat[mine]]
-                out.append((s, len(mine), _pack(np.diff(ids[rows[mine]], prepend=0),
-                                                (starts[mine] - offsets[rows[mine]]).astype(np.int64),
-                                                sizes[mine].astype(np.uint8), repeat[mine]),
-                            _pack(_gather(data, starts[text], sizes[text]))))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (
-                pa.int64(), pa.int64(), pa.binary(), pa.binary()))] if out else
-                [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())],
-                ["shard", "n", "places", "texts"])
+                yield deal(ids[a:b], data[base:offsets[b]], offsets[a:b + 1] - base)
+
+    def deal(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        found = []
+        for a, b in whole_row_chunks(offsets):
+            base = offsets[a]
+            starts, sizes, rows, least, content = _cut(data[base:offsets[b]], offsets[a:b + 1] - base, length)
+            found.append((starts + base, sizes, rows + a, (least % np.uint64(shards)).astype(np.int64), content))
+        starts, sizes, rows, shard, content = (np.concatenate(x) for x in zip(*found))
+        documents = ids[rows]
+        repeat = _is_repeat(content, documents)
+        order = np.lexsort((starts, documents, shard))
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        out = []
+        for s in np.flatnonzero(np.diff(cuts)):
+            mine = order[cuts[s]:cuts[s + 1]]
+            text = mine[~repeat[mine]]
+            out.append((s, len(mine), _pack(np.diff(documents[mine], prepend=0), starts[mine] - offsets[rows[mine]],
+                                            sizes[mine].astype(np.uint8), repeat[mine]),
+                        _pack(_gather(data, starts[text], sizes[text]))))
+        return _batch(out, ("shard", "n", "places", "texts"))
 
     return run
 
 
+def _batch(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
+    """Rows of two whole numbers and then packed bytes."""
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * (len(names) - 2)]
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+
+
+def _is_repeat(content: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Which chunks, told by their content's hash, a smaller document id has too."""
+    _, same = np.unique(content, return_inverse=True)
+    smallest = np.full(same.max(initial=-1) + 1, _FAR)
+    np.minimum.at(smallest, same, documents)
+    return documents > smallest[same]
+
+
 def suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions sorted by at least their next ``length`` bytes, each position's place in that
     order, and whether it equals its predecessor in all the bytes that were compared.
@@ -239,28 +251,42 @@ def _earliest(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.n
     return order, number, np.ascontiguousarray(strings).view(f"S{length}").reshape(-1), smallest
 
 
-def repeated_passages(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int,
+def _passage_hashes(data: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the passage at every position of the joined chunks; 0 where none begins."""
+    ends = np.cumsum(sizes)
+    hashes = np.zeros(len(data), dtype=np.uint64)
+    for a, b in whole_row_chunks(np.append(0, ends)):
+        first, last = ends[a] - sizes[a], ends[b - 1]
+        n = last - first - length + 1
+        hashes[first:first + n] = _hash_strings(_words(data[first:last]), length, n) | np.uint64(1)
+        hashes[first:last][np.arange(first, last) + length > np.repeat(ends[a:b], sizes[a:b])] = 0
+    return hashes
+
+
+def _chunk_hashes(hashes: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each whole chunk, from as many of its passages as cover it."""
+    starts = np.cumsum(sizes) - sizes
+    total = sizes.astype(np.uint64)
+    for at in range(0, CHUNK, length):
+        total = (total ^ hashes[starts + np.minimum(at, sizes - length)]) * _FACTORS[40]
+        total ^= total >> np.uint64(32)
+    return total
+
+
+def repeated_passages(data: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int,
                       part_bytes: int = SHARD_BYTES) -> np.ndarray:
     """Positions in the joined chunks where a passage starts that a smaller id has too."""
     starts = np.cumsum(sizes) - sizes
-    hashes = []
-    for a, b in whole_row_chunks(np.append(starts, len(data))):
-        block = data[starts[a]:starts[b - 1] + sizes[b - 1]]
-        found = np.zeros(len(block), dtype=np.uint64)
-        if len(block) >= length:
-            found[:len(block) - length + 1] = _hash_strings(_words(block), length, len(block) - length + 1)
-        hashes.append(found)
     # Chunks whose passages all differ from any other can't hold a repeat.
-    hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    chunk = np.repeat(np.arange(len(starts)), sizes)
-    hashes = hashes[passage := np.flatnonzero(np.arange(len(data)) + length <= (starts + sizes)[chunk])]
+    passage = np.flatnonzero(hashes)
+    hashes = hashes[passage]
     twice = np.sort(hashes)
     twice = twice[1:][twice[1:] == twice[:-1]]
     seen = np.zeros(1 << 22, dtype=bool)
     seen[(twice >> np.uint64(42)).astype(np.int64)] = True
     maybe = np.flatnonzero(seen[(hashes >> np.uint64(42)).astype(np.int64)])
-    maybe = maybe[np.isin(hashes[maybe], twice)]
-    wanted = np.unique(chunk[passage[maybe]])
+    maybe = passage[maybe[np.isin(hashes[maybe], twice)]]
+    wanted = np.unique(np.searchsorted(starts, maybe, side="right") - 1)
     parts = []
     for a, b in whole_row_chunks(np.append(0, np.cumsum(sizes[wanted])), part_bytes):
         mine = wanted[a:b]
@@ -293,8 +319,16 @@ def _find_repeats(length: int, buckets: int):
             repeat.append(np.frombuffer(raw, bool, n, 17 * n))
             texts.append(np.frombuffer(unpack(text), np.uint8))
         ids, places, sizes, repeat, data = map(np.concatenate, (ids, places, sizes, repeat, texts))
+        # equal chunks of different batches are one here as well
         given = np.flatnonzero(~repeat)
-        at = repeated_passages(data, sizes[given], ids[given], length)
+        hashes = _passage_hashes(data, sizes[given], length)
+        again = _is_repeat(_chunk_hashes(hashes, sizes[given], length), ids[given])
+        text = np.repeat(~again, sizes[given])
+        data, hashes = data[text], hashes[text]
+        repeat = repeat.copy()
+        repeat[given[again]] = True
+        given = given[~again]
+        at = repeated_passages(data, hashes, sizes[given], ids[given], length)
         starts = np.cumsum(sizes[given]) - sizes[given]
         owner = np.searchsorted(starts, at, side="right") - 1
         head = np.append(True, (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1]))[:len(at)]
@@ -308,8 +342,25 @@ def _find_repeats(length: int, buckets: int):
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = [(b, cuts[b + 1] - cuts[b], _pack(np.diff(documents[m := order[cuts[b]:cuts[b + 1]]], prepend=0),
                                                  begin[m], size[m])) for b in np.flatnonzero(np.diff(cuts))]
-        return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(
-            (("bucket", pa.int64()), ("n", pa.int64()), ("ranges", pa.binary())))})
+        return pa.Table.from_batches([_batch(rows, ("bucket", "n", "ranges"))])
+
+    return run
+
+
+def _pack_texts(buckets: int):
+    """Batches of (id, text) to packed texts by bucket of document ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            data, offsets = text_bytes(batch.column(1))
+            bucket = np.where(known, ids, np.arange(len(ids))) % buckets
+            sizes = np.diff(offsets)
+            yield _batch([(b, len(m), _pack(ids[m], sizes[m], known[m]),
+                           zstandard.compress(b"".join(data[offsets[i]:offsets[i + 1]] for i in m), 3))
+                          for b in np.unique(bucket) for m in [np.flatnonzero(bucket == b)]],
+                         ("bucket", "n", "places", "texts"))
 
     return run
 
@@ -325,22 +376,24 @@ def _remove(key: tuple, docs: pa.Table, found: pa.Table) -> pa.Table:
     documents, begins, sizes = map(np.concatenate, (documents, begins, sizes))
     order = np.lexsort((begins, documents))
     documents, begins, ends = documents[order], begins[order], (begins + sizes)[order]
-    kept, spans = [], []
-    for i, text in zip(docs["id"].to_pylist(), docs["text"].to_pylist()):
-        text = text or b""
-        a, b = (0, 0) if i is None else np.searchsorted(documents, [i, i + 1])
-        if a == b:
-            kept.append(text)
-            spans.append([])
-            continue
-        reach = np.minimum(np.maximum.accumulate(ends[a:b]), len(text))
-        head = np.append(True, begins[a + 1:b] > reach[:-1])
-        gaps = list(zip(begins[a:b][head].tolist(), reach[np.append(head[1:], True)].tolist()))
-        edges = [0, *(x for gap in gaps for x in gap), len(text)]
-        kept.append(b"".join(text[x:y] for x, y in zip(edges[::2], edges[1::2])))
-        spans.append([{"start": x, "end": y} for x, y in gaps if x < y])
+    ids, kept, spans = [], [], []
+    for n, places, texts in zip(docs["n"].to_pylist(), docs["places"].to_pylist(), docs["texts"].to_pylist()):
+        raw, texts, at = zstandard.decompress(places), zstandard.decompress(texts), 0
+        for i, size, known in zip(np.frombuffer(raw, np.int64, n).tolist(), np.frombuffer(raw, np.int64, n, 8 * n).tolist(),
+                                  np.frombuffer(raw, bool, n, 16 * n).tolist()):
+            text = texts[at:at + size]
+            at += size
+            ids.append(i if known else None)
+            a, b = np.searchsorted(documents, [i, i + 1]) if known else (0, 0)
+            reach = np.minimum(np.maximum.accumulate(ends[a:b]), size)
+            head = np.append(True, begins[a + 1:b] > reach[:-1])[:b - a]
+            gaps = list(zip(begins[a:b][head].tolist(), reach[np.append(head[1:], True)[:b - a]].tolist()))
+            edges = [0, *(x for gap in gaps for x in gap), size]
+            kept.append(b"".join(text[x:y] for x, y in zip(edges[::2], edges[1::2])))
+            spans.append([{"start": x, "end": y} for x, y in gaps if x < y])
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    return pa.table({"id": docs["id"], "kept": pa.array(kept, pa.binary()), "removed": pa.array(spans, pa.list_(span))})
+    return pa.table({"id": pa.array(ids, pa.int64()), "kept": pa.array(kept, pa.binary()),
+                     "removed": pa.array(spans, pa.list_(span))})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -356,11 +409,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     total = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = math.ceil((total + 1) * 3.5 / SHARD_TARGET)
-    buckets = math.ceil((total + 1) / SHARD_TARGET) * 2 + 1  # odd, against ids in even steps
+    buckets = math.ceil((total + 1) / SHARD_TARGET) | 1  # odd, against ids in even steps
     chunks = given.where("id is not null").mapInArrow(
         _to_shards(length, shards), "shard long, n long, places binary, texts binary")
     found = chunks.groupBy("shard").applyInArrow(_find_repeats(length, buckets), "bucket long, n long, ranges binary")
-    texts = given.withColumn("bucket", F.pmod(F.coalesce("id", F.xxhash64("text")), F.lit(buckets)))
+    texts = given.mapInArrow(_pack_texts(buckets), "bucket long, n long, places binary, texts binary")
     return (texts.groupBy("bucket").cogroup(found.groupBy("bucket"))
             .applyInArrow(_remove, "id long, kept binary, removed array<struct<start: long, end: long>>")
             .withColumnRenamed("id", id_col))
