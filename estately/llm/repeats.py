@@ -26,7 +26,7 @@ from estately.llm.arrays import text_bytes, whole_row_chunks
 from estately.sources.tables import read_table
 
 #: Bytes of the substrings whose smallest hash says where a passage goes.
-ANCHOR = 12
+ANCHOR = 8
 #: Most bytes of a chunk, so that its length fits one byte.
 CHUNK = 255
 #: Text that one shard should hold, and the most whose suffixes are sorted together.
@@ -112,6 +112,10 @@ def _pack(*arrays: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(np.ascontiguousarray(a).tobytes() for a in arrays), 1)
 
 
+def _pack_text(data: np.ndarray) -> bytes:
+    return zstandard.compress(data, 3)
+
+
 def _to_shards(length: int, shards: int):
     """Batches of (id, text) to packed chunks by shard.
 
@@ -145,7 +149,7 @@ def _to_shards(length: int, shards: int):
             text = mine[~repeat[mine]]
             out.append((s, len(mine), _pack(np.diff(documents[mine], prepend=0), starts[mine] - offsets[rows[mine]],
                                             sizes[mine].astype(np.uint8), repeat[mine]),
-                        _pack(_gather(data, starts[text], sizes[text]))))
+                        _pack_text(_gather(data, starts[text], sizes[text]))))
         return _batch(out, ("shard", "n", "places", "texts"))
 
     return run
