@@ -25,9 +25,11 @@ from estately.sources.tables import read_table
 #: How the byte-level vocabularies with 50,256 ranks part a text into pre-tokens.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Longer pre-tokens are merged one by one: alone they would keep the common queue busy.
 LONG_BYTES = 256
+#: Pre-tokens that one queue merges together.
+QUEUED = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -223,24 +225,18 @@ class Encoder:
         self.starts = np.zeros(1, dtype=np.int64)  # where the ids of each pre-token begin
 
     def _merge_new(self) -> None:
-        known = len(self.starts) - 1
-        new = [p.encode() for p in itertools.islice(self.numbers, known, None)]
-        found: list = [None] * len(new)
-        short = []
-        for i, piece in enumerate(new):
-            if piece in self.ranks or len(piece) > LONG_BYTES:
-                found[i] = merge(piece, self.ranks)
-            else:
-                short.append(i)
-        ids, counts = merge_many([new[i] for i in short], self.pair_ranks)
-        ends = np.cumsum(counts).tolist()
-        ids = ids.tolist()
-        for i, a, b in zip(short, [0, *ends], ends):
-            found[i] = ids[a:b]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        new = itertools.islice(self.numbers, len(self.starts) - 1, None)
+        ids, sizes = [self.ids], [np.diff(self.starts)]
+        while pieces := [piece.encode() for piece in itertools.islice(new, QUEUED)]:
+            # pre-tokens for the common queue; b"" stands for one that is merged by itself
+            alone = {i: merge(p, self.ranks) for i, p in enumerate(pieces) if p in self.ranks or len(p) > LONG_BYTES}
+            merged, counts = merge_many([b"" if i in alone else p for i, p in enumerate(pieces)], self.pair_ranks)
+            places = np.repeat(np.cumsum(counts)[list(alone)], [len(x) for x in alone.values()]) if alone else []
+            ids.append(np.insert(merged, places, list(itertools.chain.from_iterable(alone.values()))).astype(np.uint32))
+            counts[list(alone)] = [len(x) for x in alone.values()]
+            sizes.append(counts)
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Packed ids of each text."""
