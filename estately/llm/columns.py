@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows whose values are Python objects at the same time.
+ROWS = 2_000
+
 
 def with_made_column(df: DataFrame, source: str, out: str, kind: str,
                      start: Callable[[], Callable[[pa.Array], Iterable]]) -> DataFrame:
@@ -24,7 +27,8 @@ def with_made_column(df: DataFrame, source: str, out: str, kind: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = start()
         types = {"binary": pa.binary(), "double": pa.float64(), "string": pa.string()}
-        for batch in batches:
+        parts = (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+        for batch in parts:
             made = pa.array(values(batch.column(len(kept))), types[kind])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*batch.schema.names[:-1], "made"])
 
