@@ -187,7 +187,7 @@ def cap_event_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, tables_dir: str) -> FeatureStage:
-    return fit_feature_stage(priced_listings(spark, tables_dir))
+    return fit_feature_stage(priced_listings(spark, tables_dir), require_numeric=False)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:

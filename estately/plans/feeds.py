@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +28,17 @@ def write_by_file(df: DataFrame, path: str) -> None:
 
 
 def ingest_feeds(feed_files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Split feed files into valid raw rows and quarantined records, and write both."""
-    records = feed_records(feed_files).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = records.where(F.col("reason").isNull()).select(*FEED_KEY, *RAW_FIELDS)
-    rejects = records.where(F.col("reason").isNotNull()).select(
-        *FEED_KEY, "field_count", "expected", "reason", "raw_text")
-    write_by_file(valid, os.path.join(out_dir, "raw_listings"))
-    write_by_file(rejects, os.path.join(out_dir, "rejects"))
-    records.unpersist()
-    spark = feed_files.sparkSession
-    return (spark.read.parquet(os.path.join(out_dir, "raw_listings")).withColumn("file_id", F.col("file_id").cast("bigint")),
-            spark.read.parquet(os.path.join(out_dir, "rejects")).withColumn("file_id", F.col("file_id").cast("bigint")))
+    """Split feed files into valid raw rows and quarantined records, and write both.
+
+    Both lie in one table by file, so ingesting a corrected file replaces all it left before.
+    """
+    records = feed_records(feed_files)
+    path = os.path.join(out_dir, "records")
+    write_by_file(records, path)
+    stored = feed_files.sparkSession.read.schema(records.schema).parquet(path)
+    valid = stored.where(F.col("reason").isNull()).select(*FEED_KEY, *RAW_FIELDS)
+    rejects = stored.where(F.col("reason").isNotNull()).select(*FEED_KEY, "field_count", "expected", "reason", "raw_text")
+    return valid, rejects
 
 
 def ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

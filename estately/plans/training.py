@@ -21,6 +21,7 @@ restarted run skips candidates that are already recorded.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -37,7 +38,7 @@ from pyspark.sql import types as T
 from estately.operators.metrics import regression_metrics
 from estately.plans.features import artifact_dir, priced_listings, read_feature_set, run_feature_stage
 from estately.schema import LISTING_KEY
-from estately.session import checkpoint_dir, path_exists
+from estately.session import checkpoint_dir, is_complete, mark_complete
 from estately.sources.tables import read_table
 
 DEFAULT_FOREST_DEPTH = 10
@@ -97,7 +98,7 @@ def estimator_for(candidate: dict, memory_mb: int = 256):
     seed = int(p.get("seed", 42))
     if family == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0,
-                                fitIntercept=bool(p.get("fit_intercept", True)), solver="normal",
+                                fitIntercept=bool(p.get("fit_intercept", True)), solver="auto",
                                 standardization=False, maxIter=1000, tol=1e-12)
     if family == "forest":
         depth = p.get("max_depth")
@@ -125,6 +126,12 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def _candidate_key(c: dict) -> str:
+    """Names a candidate by its place and settings, so that changed settings are fitted anew."""
+    settings = json.dumps([c["model_name"], c["family"], c["params"]])
+    return f"{c['position']}-{hashlib.sha1(settings.encode()).hexdigest()[:12]}"
+
+
 class TrainingStage:
     """Fits, scores and records candidates over a saved feature set."""
 
@@ -144,22 +151,32 @@ class TrainingStage:
         self.feature_dir = feature_dir
 
     def _model_path(self, c: dict) -> str:
-        return os.path.join(self.out_dir, "models", f"{c['position']}")
+        return os.path.join(self.out_dir, "models", _candidate_key(c))
 
     def _metrics_path(self, c: dict) -> str:
-        return os.path.join(self.out_dir, "metrics", f"position={c['position']}")
+        return os.path.join(self.out_dir, "metrics", _candidate_key(c))
+
+    def pipeline_path(self) -> str:
+        """Where the winner is saved with all that comes before it."""
+        return os.path.join(self.out_dir, "full_pipeline")
+
+    def pipeline_mark(self) -> str:
+        """Folder within the saved pipeline that says which candidates it won against."""
+        keys = ",".join(map(_candidate_key, self.candidates))
+        return os.path.join(self.pipeline_path(), "of-" + hashlib.sha1(keys.encode()).hexdigest()[:12])
 
     def model(self, c: dict):
         """The fitted model of a candidate, loaded when already saved (unless not resuming)."""
         if c["position"] in self._models:
             return self._models[c["position"]]
         path = self._model_path(c)
-        if self.resume and path_exists(self.spark, os.path.join(path, "metadata")):
+        if self.resume and is_complete(self.spark, path):
             model = _model_class(c["family"]).load(path)
         else:
             checkpoint_dir(self.spark)
             model = estimator_for(c, tree_memory_mb(self.spark)).fit(self.train)
             model.write().overwrite().save(path)
+            mark_complete(self.spark, path)
         self._models[c["position"]] = model
         return model
 
@@ -168,7 +185,7 @@ class TrainingStage:
         if c["position"] in self._metrics:
             return self._metrics[c["position"]]
         path = self._metrics_path(c)
-        if self.resume and path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+        if self.resume and is_complete(self.spark, path):
             found = self.spark.read.schema(METRICS_SCHEMA).json(path).first().asDict()
             self._metrics[c["position"]] = found
             return found
@@ -178,6 +195,7 @@ class TrainingStage:
                  "n_test": row["n"], "mae": row["mae"], "rmse": row["rmse"], "r2": row["r2"]}
         record = self.spark.createDataFrame([found], METRICS_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(path)
+        mark_complete(self.spark, path)
         self._metrics[c["position"]] = found
         return found
 
@@ -198,7 +216,8 @@ class TrainingStage:
         model.write().overwrite().save(os.path.join(self.out_dir, "best_model"))
         features = PipelineModel.load(os.path.join(self.feature_dir, "feature_model"))
         full = PipelineModel(stages=[*features.stages, model])
-        full.write().overwrite().save(os.path.join(self.out_dir, "full_pipeline"))
+        full.write().overwrite().save(self.pipeline_path())
+        mark_complete(self.spark, self.pipeline_mark())
         return full
 
     def release(self) -> None:
@@ -212,11 +231,17 @@ def select_best(metrics: list[dict]) -> dict:
 
 
 def listing_training(spark: SparkSession, tables_dir: str) -> TrainingStage:
-    """The training stage over the raw listing table's feature set, building it when missing."""
-    feature_dir = artifact_dir(spark, tables_dir, "listings")
-    marker = os.path.join(feature_dir, "feature_model", "metadata")
-    if not path_exists(spark, marker):
-        run_feature_stage(priced_listings(spark, tables_dir), feature_dir).release()
+    """The training stage over the priced listings as they are now.
+
+    Features, models and metrics are kept in a folder named by a fingerprint of the rows, so
+    a restart on the same rows goes on where it stopped and changed rows start afresh.
+    """
+    rows = priced_listings(spark, tables_dir)
+    found = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("total")).first()
+    feature_dir = artifact_dir(spark, tables_dir, f"training/{found['n']}_{found['total']}")
+    if not is_complete(spark, feature_dir):
+        run_feature_stage(rows, feature_dir).release()
+        mark_complete(spark, feature_dir)
     return TrainingStage(spark, feature_dir, os.path.join(feature_dir, "training"),
                          candidate_rows(spark, tables_dir))
 
@@ -288,7 +313,6 @@ def train_and_select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_pipeline(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved full pipeline of the best model, trained when not yet saved."""
     stage = listing_training(spark, tables_dir)
-    path = os.path.join(stage.out_dir, "full_pipeline")
-    if not path_exists(spark, os.path.join(path, "metadata")):
+    if not is_complete(spark, stage.pipeline_mark()):
         stage.save_best()
-    return PipelineModel.load(path)
+    return PipelineModel.load(stage.pipeline_path())

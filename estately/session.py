@@ -92,6 +92,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Say that everything in the folder has been written; call it last."""
+    fs, marker = _fs(spark, os.path.join(path, "_COMPLETE"))
+    fs.create(marker, True).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the folder was written to its end."""
+    return path_exists(spark, os.path.join(path, "_COMPLETE"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     fs, p = _fs(spark, path)

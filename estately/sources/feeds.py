@@ -55,9 +55,9 @@ def scan_records(text: str) -> list[tuple[list[str], bool, str]]:
         elif ch == ",":
             fields.append("".join(field))
             field, at_start, begun = [], True, True
-        elif ch == "\n" or ch == "\r":
+        elif ch == "\n" or text[i:i + 2] == "\r\n":
             end = i
-            i += 2 if (ch == "\r" and i + 1 < n and text[i + 1] == "\n") else 1
+            i += 1 if ch == "\n" else 2
             if begun:
                 fields.append("".join(field))
                 records.append((fields, True, text[start:end]))

@@ -28,13 +28,13 @@ from estately.sources.tables import read_table, table_path, zoned_timestamps
 RAW_COLUMNS = ["listing_id", "run_id", "scraped_at", *RAW_FIELDS]
 
 
-def raw_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw listing table as a stream of new files, in stored order."""
+def raw_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The raw listing table, a file or a folder of files, as a stream of new files in stored order."""
     schema = spark.read.parquet(table_path(tables_dir, "raw_listings")).schema
     stream = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", "raw_listings*.parquet")
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(tables_dir))
+              .option("maxBytesPerTrigger", batch_bytes)
+              # as a pattern, the path may name a single file too
+              .parquet(os.path.join(tables_dir, "raw_listings[.]parquet")))
     return zoned_timestamps(stream).select(*RAW_COLUMNS)
 
 

@@ -61,3 +61,16 @@ def test_csv_writer_keeps_text(spark, tmp_path):
 def test_roundtrips_against_equivalent_sql(spark, odd_dir):
     assert assert_same_rows(P.raw_csv_roundtrip(spark, odd_dir), odd_dir, P.RAW_CSV_ROUNDTRIP_SQL) > 0
     assert assert_same_rows(P.clean_csv_roundtrip(spark, odd_dir), odd_dir, P.CLEAN_CSV_ROUNDTRIP_SQL) > 0
+
+
+def test_corrected_feed_replaces_its_rejects(spark, tmp_path):
+    """Made-up feed: a record with a field too many is ingested, then corrected."""
+    from estately.plans.feeds import ingest_feeds
+    from estately.schema import RAW_FIELDS
+
+    head, good = ",".join(RAW_FIELDS), ",".join("a" * len(RAW_FIELDS))
+    feed = lambda *lines: spark.createDataFrame([(1, "\n".join(lines) + "\n")], "file_id long, content string")
+    valid, rejects = ingest_feeds(feed(head, good, good + ",b"), str(tmp_path))
+    assert (valid.count(), rejects.count()) == (1, 1)
+    valid, rejects = ingest_feeds(feed(head, good, good), str(tmp_path))
+    assert (valid.count(), rejects.count()) == (2, 0)

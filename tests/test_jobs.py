@@ -171,3 +171,22 @@ def test_retrain_from_pages_writes_everything(spark, odd_dir, tmp_path):
         assert path_exists(spark, os.path.join(out, part)), part
     again = retrain_pages(spark, odd_dir, out, QUICK_CANDIDATES).collect()
     assert [(r["position"], r["n_test"]) for r in again] == [(r["position"], r["n_test"]) for r in board]
+
+
+def test_training_follows_its_input(spark, small_dir, tmp_path):
+    """Grown tables get their own features and models; settings that change are fitted again."""
+    import shutil
+
+    from estately.plans.training import _candidate_key, fit_linear
+
+    tables = tmp_path / "tables"
+    shutil.copytree(small_dir, tables)
+    before = fit_linear(spark, str(tables)).count()
+    raw = spark.read.parquet(str(tables / "raw_listings.parquet"))
+    grown = raw.unionByName(raw.withColumn("listing_id", raw.listing_id + 10_000_000))
+    grown.write.parquet(str(tmp_path / "grown"))
+    os.replace(tables / "raw_listings.parquet", tmp_path / "old.parquet")
+    os.replace(tmp_path / "grown", tables / "raw_listings.parquet")
+    assert fit_linear(spark, str(tables)).count() > 1.9 * before
+    changed = {**QUICK_CANDIDATES[0], "params": "{}"}
+    assert _candidate_key(changed) != _candidate_key(QUICK_CANDIDATES[0])

@@ -161,3 +161,13 @@ def test_cycles_simple_and_branching(spark):
     got = {r["node"]: r["cycle_length"] for r in
            cycle_lengths(spark.createDataFrame(branching, "src string, dst string")).collect()}
     assert got == _shortest_cycles(branching)
+
+
+def test_odd_links_and_sections_keep_the_cards():
+    """Made-up page: a broken address and an unknown section stand beside a card."""
+    from estately.sources.html_cards import parse_page
+
+    card = '<div class="listtop-params"></div>'
+    for odd in ('<a rel="next" href="http://[bad">next</a>', "<![foo bar]>"):
+        link, cards = parse_page(card + odd + card, "http://site.example/")
+        assert link is None and len(cards) == 2
