@@ -320,7 +320,7 @@ def size_only_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = cap_columns(imputer.transform(rows), fences, {TARGET: "label"}).select(*LISTING_KEY, "size", "label")
     data = split_rows(data, LISTING_KEY, TEST_FRACTION, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     fit = data.where(F.col("split") == "train").agg(
-        (F.covar_pop("size", "label") / F.var_pop("size")).alias("slope"),
+        F.try_divide(F.covar_pop("size", "label"), F.var_pop("size")).alias("slope"),
         F.avg("size").alias("mx"), F.avg("label").alias("my")).first()
     slope = float(fit["slope"]) if fit["slope"] is not None else 0.0
     intercept = float(fit["my"]) - slope * float(fit["mx"])

@@ -10,15 +10,18 @@ a way a rerun repeats without duplicating rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estately.operators.current_state import batch_state, current_view, merge_states
 from estately.plans.cleaning import CLEAN_LISTINGS_SELECT, clean_listing_rows, raw_listings
-from estately.plans.crawl import extracted_cards, result_pages
+from estately.plans.crawl import result_pages
 from estately.schema import RAW_FIELDS
 from estately.session import job_dir, path_exists
+from estately.sources.html_cards import PARSED_SCHEMA, cards_of, parse_pages
 from estately.sources.tables import read_table
 
 CLEAN_COLUMNS = ["listing_id", "run_id", "scraped_at", *RAW_FIELDS]
@@ -56,14 +59,15 @@ def incremental_clean(spark: SparkSession, raw: DataFrame, crawl_runs: DataFrame
     pending = pending.persist()
     if pending.take(1):
         rows = clean_listing_rows(raw.join(F.broadcast(pending), "run_id", "left_semi"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", F.col("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(table))
         pending.write.mode("append").parquet(record)
     pending.unpersist()
+    none = clean_listing_rows(raw.limit(0)).select(*CLEAN_COLUMNS)
     if not path_exists(spark, table):
-        return clean_listing_rows(raw.limit(0)).select(*CLEAN_COLUMNS)
-    return spark.read.parquet(table).select(
-        "listing_id", F.col("run_id").cast("bigint").alias("run_id"), "scraped_at", *RAW_FIELDS)
+        return none
+    # finished runs may have had no rows: then there is no file to take a schema from
+    return spark.read.schema(none.schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
 def incremental_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,24 +79,15 @@ def incremental_clean_listings(spark: SparkSession, tables_dir: str) -> DataFram
 def resume_extraction(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Extract cards only from pages not yet processed and append them with their page markers.
 
-    Each batch appends its cards together with one marker row per page
-    (``layout`` NULL) in a single write, so the record of processed pages
-    commits atomically with the cards themselves.
+    Each batch is written to a folder of its own, one row per page that holds all of the page's
+    cards. A folder counts once Spark has marked it as complete, so a batch stopped halfway is
+    as good as never begun, and no page is recorded without its cards.
     """
-    table = os.path.join(out_dir, "cards")
-    if path_exists(spark, table):
-        seen = spark.read.parquet(table).select("page_id").distinct()
-        pages = pages.join(seen, "page_id", "left_anti")
-    pages = pages.select("page_id", "url", "html").persist()
-    if pages.take(1):
-        cards = extracted_cards(pages)
-        markers = pages.select("page_id", "url", F.lit(None).cast("string").alias("layout"),
-                               F.lit(None).cast("int").alias("card_index"),
-                               *[F.lit(None).cast("string").alias(f) for f in RAW_FIELDS])
-        cards.unionByName(markers).write.mode("append").parquet(table)
-    pages.unpersist()
-    return (spark.read.parquet(table).where(F.col("layout").isNotNull())
-            .select("page_id", "url", "layout", "card_index", *RAW_FIELDS))
+    done = _extracted_pages(spark, out_dir).select(F.col("page_id").alias("done_id")).distinct()
+    pending = pages.join(done, F.col("page_id").eqNullSafe(F.col("done_id")), "left_anti")
+    if not pending.select("page_id").isEmpty():
+        parse_pages(pending).drop("next_url").write.parquet(os.path.join(out_dir, f"batch-{uuid.uuid4().hex}"))
+    return cards_of(_extracted_pages(spark, out_dir)).select("page_id", "url", "layout", "card_index", *RAW_FIELDS)
 
 
 def resume_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +95,13 @@ def resume_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_extraction(spark, result_pages(spark, tables_dir), job_dir(spark, tables_dir, "resume_extraction"))
 
 
+def _extracted_pages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``page_id``, ``url`` and ``cards`` of the pages in all complete batches."""
+    schema = StructType([PARSED_SCHEMA[c] for c in ("page_id", "url", "cards")])
+    folders = [os.path.join(out_dir, name) for name in complete_folders(spark, out_dir, "batch-")]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def upsert_current(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
     """Merge one batch of clean rows into the stored current-state table.
 
@@ -115,19 +117,21 @@ def upsert_current(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataF
     return spark.read.parquet(os.path.join(out_dir, f"version={nxt}"))
 
 
-def state_versions(spark: SparkSession, out_dir: str) -> list[int]:
-    """Numbers of the complete state versions in a folder, ascending."""
+def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Names of the folders with this prefix that Spark has written to their end."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
+    path = jvm.org.apache.hadoop.fs.Path(parent)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    folders = [status.getPath() for status in fs.listStatus(path)]
+    return sorted(p.getName() for p in folders
+                  if p.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def state_versions(spark: SparkSession, out_dir: str) -> list[int]:
+    """Numbers of the complete state versions in a folder, ascending."""
+    return sorted(int(name.split("=", 1)[1]) for name in complete_folders(spark, out_dir, "version="))
 
 
 def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

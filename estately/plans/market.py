@@ -24,16 +24,24 @@ def sightings(clean: DataFrame) -> DataFrame:
 def neighbourhood_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per neighbourhood and crawl run: priced adverts, median asking price, median price per square metre.
 
-    Groups are one neighbourhood in one crawl, bounded by the adverts a site
-    shows at once, so exact medians (``percentile``) stay small per group.
+    Equal values are counted before they are gathered, so the exact medians of a large
+    neighbourhood read its distinct values only.
     """
     seen = sightings(clean_listing_rows(raw_listings(spark, tables_dir)))
     priced = seen.where(F.col("price").isNotNull() & F.col("location").isNotNull())
     per_sqm = F.when(F.col("size") > 0, F.col("price") / F.col("size"))
-    return priced.groupBy("location", "run_id").agg(
-        F.count(F.lit(1)).alias("adverts"),
-        F.percentile(F.col("price").cast("double"), 0.5).alias("median_price"),
-        F.percentile(per_sqm, 0.5).alias("median_price_per_sqm"),
+    measures = F.array(F.struct(F.lit(True).alias("whole"), F.col("price").cast("double").alias("value")),
+                       F.struct(F.lit(False).alias("whole"), per_sqm.cast("double").alias("value")))
+    counts = (priced.select("location", "run_id", F.inline(measures))
+              .groupBy("location", "run_id", "whole", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    def median(of: F.Column) -> F.Column:
+        return F.percentile(F.when(of, F.col("value")), 0.5, F.col("n"))
+
+    return counts.groupBy("location", "run_id").agg(
+        F.sum(F.when(F.col("whole"), F.col("n"))).alias("adverts"),
+        median(F.col("whole")).alias("median_price"),
+        median(~F.col("whole")).alias("median_price_per_sqm"),
     )
 
 

@@ -10,10 +10,8 @@ JSON settings) and map onto MLlib estimators:
 - ``forest``: ``RandomForestRegressor`` with bootstrap samples and every
   feature considered at each split. A forest with no depth limit is grown to
   depth ``DEFAULT_FOREST_DEPTH`` (Spark caps tree depth at 30).
-- ``boosting``: ``GBTRegressor`` with squared loss. Spark fits each tree to
-  twice the residual, so ``stepSize`` is half the stated learning rate, which
-  makes every round add ``learning_rate * residual`` as stated. Spark starts
-  from one full-weight tree rather than from the mean label.
+- ``boosting``: squared loss from the mean label on, each round adding a tree
+  fitted to the residuals times the learning rate (``MeanStartBoosting``).
 
 Fitted models and each candidate's metrics are saved as they finish, so a
 restarted run skips candidates that are already recorded.
@@ -28,13 +26,14 @@ import os
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (
-    GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressionModel,
+    GBTRegressionModel, LinearRegression, LinearRegressionModel, RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estately.operators.boosting import MeanStartBoosting
 from estately.operators.metrics import regression_metrics
 from estately.plans.features import artifact_dir, priced_listings, read_feature_set, run_feature_stage
 from estately.schema import LISTING_KEY
@@ -42,6 +41,7 @@ from estately.session import checkpoint_dir, is_complete, mark_complete
 from estately.sources.tables import read_table
 
 DEFAULT_FOREST_DEPTH = 10
+ROWS_PER_PARTITION = 200_000
 
 # Tree settings for large inputs: cache each row's node id between levels (less
 # data sent per level on deep trees) and checkpoint that cache every 10
@@ -108,10 +108,8 @@ def estimator_for(candidate: dict, memory_mb: int = 256):
             bootstrap=bool(p.get("bootstrap", True)), subsamplingRate=1.0, impurity="variance", seed=seed,
             maxMemoryInMB=memory_mb, **TREE_SCALE_SETTINGS)
     if family == "boosting":
-        return GBTRegressor(
-            maxIter=int(p.get("n_rounds", 200)), maxDepth=int(p.get("max_depth", 3)),
-            stepSize=float(p.get("learning_rate", 0.1)) / 2.0, lossType="squared", subsamplingRate=1.0,
-            featureSubsetStrategy="all", seed=seed, maxMemoryInMB=memory_mb, **TREE_SCALE_SETTINGS)
+        return MeanStartBoosting(int(p.get("n_rounds", 200)), int(p.get("max_depth", 3)),
+                                 float(p.get("learning_rate", 0.1)), seed, memory_mb)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -121,9 +119,13 @@ def _model_class(family: str):
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core, so tree fits use the whole cluster on small sets."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Rows dealt and ordered by their key, in partitions whose number depends on the rows alone.
+
+    Seeded tree fits draw their samples by partition, so they come out alike on every cluster.
+    """
+    key = [c for c in df.columns if c != "features"]
+    partitions = max(8, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
 def _candidate_key(c: dict) -> str:
@@ -262,8 +264,14 @@ def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random-forest predictions for the test rows (depth limit ``DEFAULT_FOREST_DEPTH``)."""
-    return _test_predictions(spark, tables_dir, 2)
+    """Random-forest predictions for the test rows.
+
+    The metadata of ``prediction`` states the depth limit of the trees as ``max_depth``.
+    """
+    stage = listing_training(spark, tables_dir)
+    model = stage.model(_candidate(stage, 2))
+    stated = F.col("prediction").alias("prediction", metadata={"max_depth": model.getMaxDepth()})
+    return model.transform(stage.test).select(*LISTING_KEY, "label", stated)
 
 
 def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:

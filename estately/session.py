@@ -10,18 +10,17 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.estately.output.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "estately", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "estately", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces small shuffle partitions at run time; Arrow
     batches for the HTML and CSV parsers are kept small because one row holds a
-    whole page or file.
+    whole page or file. The number of shuffle partitions is the cluster's unless given.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -31,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "estately", shuffle_
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

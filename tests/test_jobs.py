@@ -142,10 +142,11 @@ def test_streams_resume_when_new_files_arrive(spark, odd_dir, tmp_path):
         shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), tables / f"{name}.parquet")
     raw = pq.read_table(os.path.join(odd_dir, "raw_listings.parquet"))
     half = raw.num_rows // 2
-    pq.write_table(raw.slice(0, half), tables / "raw_listings.parquet")
+    (tables / "raw_listings.parquet").mkdir()
+    pq.write_table(raw.slice(0, half), tables / "raw_listings.parquet" / "1.parquet")
     first = ST.stream_clean_listings(spark, str(tables)).count()
     progress_first = {r["run_id"]: r["rows"] for r in ST.stream_run_progress(spark, str(tables)).collect()}
-    pq.write_table(raw.slice(half), tables / "raw_listings-2.parquet")
+    pq.write_table(raw.slice(half), tables / "raw_listings.parquet" / "2.parquet")
     second = ST.stream_clean_listings(spark, str(tables)).count()
     progress = {r["run_id"]: r["rows"] for r in ST.stream_run_progress(spark, str(tables)).collect()}
     current = ST.stream_current_listings(spark, str(tables))
