@@ -9,8 +9,6 @@ once and kept, so a step shuffles only the nodes it starts from.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -19,9 +17,6 @@ from pyspark.sql import functions as F
 from estately.session import checkpoint_dir
 
 
-HOPS_PER_CHECKPOINT = 8
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -29,6 +24,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared checkpoint folder (eager), cutting plan and lineage."""
+    return df.checkpoint()
+
+
 def reach(seeds: DataFrame, edges: DataFrame, stored: DataFrame, group_cols: list[str],
           follow: Callable[[], Column] | None = None) -> DataFrame:
     """Nodes reachable from each seed, with the least number of hops.
@@ -36,38 +36,35 @@ def reach(seeds: DataFrame, edges: DataFrame, stored: DataFrame, group_cols: lis
     ``seeds``: ``group_cols`` + ``node`` (depth 0). ``edges``: ``src``, ``dst``
     and any columns ``follow()`` reads. ``stored``: ``node``; only stored nodes
     are reached. Returns ``group_cols`` + ``node`` + ``depth``. Each node is
-    reached once per group, so cycles end.
+    reached once per group; cycles end because visited nodes are removed.
 
-    Edges into unstored nodes are dropped once, up front, and every node gets an edge of no
-    length to itself. Joining with those edges thus keeps the nodes and adds their successors,
-    and ``HOPS_PER_CHECKPOINT`` hops run as one job from the last hop's nodes only. Its new
-    nodes are checkpointed, so plans stay short and a lost executor costs only that job.
+    Edges into unstored nodes are dropped once, up front. Each hop's new nodes
+    are checkpointed, so every hop's plan stays flat (a chain of uncut joins
+    would grow with every hop) and a lost executor costs only the current hop.
     """
-    checkpoint_dir(seeds.sparkSession)
+    spark = seeds.sparkSession
+    checkpoint_dir(spark)
     stored = stored.select("node").distinct()
-    links = edges.join(stored.withColumnRenamed("node", "dst"), "dst", "left_semi").withColumn("hop", F.lit(1))
-    stay = stored.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("hop"))
-    steps = (links.unionByName(stay, allowMissingColumns=True)
+    keyed = (edges.join(stored.withColumnRenamed("node", "dst"), "dst", "left_semi")
              .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    allowed = F.lit(True) if follow is None else (F.col("hop") == 0) | follow()
-    key = [*group_cols, "node"]
-    frontier = (seeds.join(stored, "node", "left_semi").select(*key).distinct()
-                .withColumn("depth", F.lit(0)).checkpoint())
-    parts, depth = [frontier], 0
-    while not frontier.isEmpty():
-        near = frontier
-        for _ in range(HOPS_PER_CHECKPOINT):
-            near = (near.join(steps, F.col("node") == F.col("src")).where(allowed)
-                    .groupBy(*group_cols, F.col("dst").alias("node"))
-                    .agg(F.min(F.col("depth") + F.col("hop")).alias("depth")))
-        seen = _union(parts).select(*[F.col(c).alias(f"_seen_{c}") for c in key])
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in key])
-        new = near.join(seen, same, "left_anti").checkpoint()
-        parts.append(new)
-        depth += HOPS_PER_CHECKPOINT
-        frontier = new.where(F.col("depth") == depth)
-    steps.unpersist()
-    return _union(parts).select(*key, F.col("depth").cast("int").alias("depth"))
+    frontier = _materialize(seeds.join(stored, "node", "left_semi")
+                            .select(*group_cols, "node").distinct().withColumn("depth", F.lit(0)))
+    parts = [frontier]
+    step = 0
+    while True:
+        step += 1
+        nxt = frontier.join(keyed, frontier["node"] == keyed["src"])
+        if follow is not None:
+            nxt = nxt.where(follow())
+        nxt = nxt.select(*group_cols, F.col("dst").alias("node")).distinct()
+        seen = _union([p.select(*group_cols, "node") for p in parts])
+        nxt = _materialize(nxt.join(seen, [*group_cols, "node"], "left_anti").withColumn("depth", F.lit(step)))
+        if nxt.isEmpty():
+            break
+        parts.append(nxt)
+        frontier = nxt
+    keyed.unpersist()
+    return _union(parts).select(*group_cols, "node", F.col("depth").cast("int").alias("depth"))
 
 
 def cycle_lengths(edges: DataFrame) -> DataFrame:
