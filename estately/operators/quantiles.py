@@ -4,10 +4,11 @@ The quantile at ``p`` over ``m`` values is the value at 0-based position
 ``(m - 1) p``, interpolated linearly between the neighbouring order statistics
 (pandas' and SQL ``percentile`` semantics). Order statistics are found by
 narrowing: each round computes, for every rank still sought, a histogram of
-the values inside its current range (equal-width buckets of ``asinh(v)``; only
-the bucket counts, minima and maxima reach the driver), then shrinks the range
-to the bucket holding the rank. A range that holds a single distinct value gives the
-answer; one small enough is collected once, as distinct values with counts.
+the values inside its current range (only the bucket counts, minima and maxima
+reach the driver), then shrinks the range to the bucket holding the rank, until
+it holds a single distinct value. The first round's buckets have equal widths of
+``asinh(v)``, so a heavy tail does not crowd the bulk of a column into one of
+them; later buckets have equal widths of ``v``.
 Every round is one scan of a persisted two-column projection with map-side
 partial aggregation, so hot values and skewed columns cost no more than
 other data, and the input is computed once.
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-COLLECT_LIMIT = 100_000
 
 
 def _counted(c: str) -> Column:
@@ -35,6 +35,15 @@ def _scale(v: Column) -> Column:
     return F.asinh(F.least(F.greatest(v, F.lit(-1.7e308)), F.lit(1.7e308)))
 
 
+def _share(v: Column, lo: Column, hi: Column, first_round: bool) -> Column:
+    """How far a value lies from ``lo`` (0) to ``hi`` (1). Only the ends themselves are sure to get
+    0 and 1, so every round parts them, also where differences overflow."""
+    at = _scale if first_round else lambda x: x
+    between = F.try_divide(at(v) - at(lo), at(hi) - at(lo))
+    return (F.when(v == lo, 0.0).when(v == hi, 1.0)
+            .otherwise(F.nanvl(F.coalesce(between, F.lit(0.5)), F.lit(0.5))))
+
+
 def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     """``k`` (column position) and ``v`` (non-NULL, non-NaN value as double)."""
     pairs = F.array(*[F.struct(F.lit(i).alias("k"), _counted(c).alias("v")) for i, c in enumerate(cols)])
@@ -49,8 +58,7 @@ def _summary(long: DataFrame, n_cols: int) -> dict[int, dict]:
                 else {"m": 0, "lo": None, "hi": None}) for i in range(n_cols)}
 
 
-def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]],
-                     buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT,
+def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]], buckets: int = BUCKETS,
                      long: DataFrame | None = None, summary: dict[int, dict] | None = None
                      ) -> dict[tuple[str, int], float]:
     """The value at each 0-based ``rank`` (ascending) of each column.
@@ -61,67 +69,32 @@ def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]]
     spark = df.sparkSession
     long = long if long is not None else _long_form(df, cols)
     stats = {k: v for k, v in (summary or _summary(long, len(cols))).items() if v["m"] > 0}
-    # Open targets: id -> [column index, rank, lo, hi, rank offset of lo].
-    targets = {}
-    for i, c in enumerate(cols):
-        for r in sorted(set(ranks.get(c, []))):
-            if i in stats:
-                targets[len(targets)] = [i, r, stats[i]["lo"], stats[i]["hi"], 0]
-    found: dict[int, float] = {}
-    small: dict[int, list] = {}
-    while True:
-        for t, (k, r, lo, hi, base) in targets.items():
-            if t not in found and t not in small and lo == hi:
-                found[t] = lo
-        open_ids = [t for t in targets if t not in found and t not in small]
-        if not open_ids:
-            break
-        ranges = spark.createDataFrame(
-            [(t, targets[t][0], float(targets[t][2]), float(targets[t][3])) for t in open_ids],
-            "t int, k int, lo double, hi double")
-        # Equal-width buckets on asinh(v): monotone, so ranks are kept, and close
-        # to logarithmic for large values, so a heavy tail does not crowd the
-        # bulk of a column into one bucket.
-        t_lo, t_hi = _scale(F.col("lo")), _scale(F.col("hi"))
-        width = (t_hi - t_lo) / F.lit(buckets)
-        scaled = F.when(width > 0, F.floor((_scale(F.col("v")) - t_lo) / width)).otherwise(F.lit(0))
-        bucket = F.greatest(F.least(scaled, F.lit(buckets - 1)), F.lit(0)).cast("int")
-        hist = (long.join(F.broadcast(ranges), "k")
-                .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .groupBy("t", bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-                .collect())
-        per_target: dict[int, list] = {}
-        for row in hist:
-            per_target.setdefault(row["t"], []).append(row)
-        for t in open_ids:
-            k, r, lo, hi, base = targets[t]
-            seen = base
-            for row in sorted(per_target.get(t, []), key=lambda x: x["b"]):
-                if seen + row["n"] > r:
-                    stuck = (row["bmin"], row["bmax"]) == (lo, hi)
-                    targets[t] = [k, r, row["bmin"], row["bmax"], seen]
-                    if row["bmin"] != row["bmax"] and (row["n"] <= collect_limit or stuck):
-                        small[t] = targets[t]
-                    break
-                seen += row["n"]
-    if small:
-        wanted = spark.createDataFrame([(t, v[0], float(v[2]), float(v[3])) for t, v in small.items()],
+    # Per target: column index, rank, range that holds it, values below the range.
+    targets = [(i, r, stats[i]["lo"], stats[i]["hi"], 0)
+               for i, c in enumerate(cols) if i in stats for r in sorted(set(ranks.get(c, [])))]
+    first_round = True
+    while wide := [t for t, (_, _, lo, hi, _) in enumerate(targets) if lo != hi]:
+        ranges = spark.createDataFrame([(t, targets[t][0], targets[t][2], targets[t][3]) for t in wide],
                                        "t int, k int, lo double, hi double")
-        values: dict[int, list] = {}
-        rows = (long.join(F.broadcast(wanted), "k")
-                .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .groupBy("t", "v").count().collect())
-        for row in rows:
-            values.setdefault(row["t"], []).append((row["v"], row["count"]))
-        for t, (k, r, lo, hi, base) in small.items():
-            seen = base
-            for v, n in sorted(values[t]):
-                if seen + n > r:
-                    found[t] = v
+        bucket = F.least(F.floor(_share(F.col("v"), F.col("lo"), F.col("hi"), first_round) * buckets),
+                         F.lit(buckets - 1))
+        found = (long.join(F.broadcast(ranges), "k")  # one row per rank still sought
+                 .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+                 .groupBy("t", bucket.alias("b"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                 .collect())
+        histograms: dict[int, list] = {t: [] for t in wide}
+        for row in found:
+            histograms[row["t"]].append(row)
+        for t, histogram in histograms.items():
+            k, rank, _, _, below = targets[t]
+            for row in sorted(histogram, key=lambda r: r["b"]):
+                if below + row["n"] > rank:
+                    targets[t] = (k, rank, row["lo"], row["hi"], below)
                     break
-                seen += n
-    return {(cols[targets[t][0]], targets[t][1]): v for t, v in found.items()}
+                below += row["n"]
+        first_round = False
+    return {(cols[k], rank): lo for k, rank, lo, _, _ in targets}
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict]:

@@ -8,8 +8,8 @@ neither).
 
 The cut-off row is found with a histogram over 16-bit hash prefixes (65,536
 buckets, a small result brought to the driver), a second one over the next
-16 bits only when the cut-off bucket is large, and one small collect of the
-distinct keys in the bucket that holds the cut-off. No window or
+16 bits within the cut-off bucket, and one small collect of the distinct keys
+that share all 32 bits with the cut-off. No window or
 sort ever sees more than that sub-bucket. When the cut-off falls inside a
 group of identical copies, those copies are taken out and re-emitted as a
 distributed range with the right number of test labels, so even a hot group
@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 
 HASH_COL = "_split_hash"
 
-# A cut-off bucket with at most this many rows is collected (as distinct keys
-# with counts) without a second histogram over the next 16 hash bits.
-DIRECT_LIMIT = 200_000
-
 
 def holdout_count(n: int, test_fraction: float) -> int:
     """``ceil(test_fraction * n)`` computed exactly (5, 10, 11 rows give 1, 2, 3 at 0.2)."""
@@ -91,14 +87,10 @@ def train_test_split(df: DataFrame, key_cols: list[str], test_fraction: float =
 
     bucket, before = _bucket_crossing(hist, k)
     in_bucket = hashed.where(top == bucket)
-    if hist[bucket] <= DIRECT_LIMIT:
-        sub_before = 0
-        candidates = in_bucket
-    else:
-        mid = F.shiftright(h, 32).bitwiseAND(0xFFFF)
-        sub = {r["b"]: r["count"] for r in in_bucket.groupBy(mid.alias("b")).count().collect()}
-        sub_bucket, sub_before = _bucket_crossing(sub, k - before)
-        candidates = in_bucket.where(mid == sub_bucket)
+    mid = F.shiftright(h, 32).bitwiseAND(0xFFFF)
+    sub = {r["b"]: r["count"] for r in in_bucket.groupBy(mid.alias("b")).count().collect()}
+    sub_bucket, sub_before = _bucket_crossing(sub, k - before)
+    candidates = in_bucket.where(mid == sub_bucket)
     entries = candidates.groupBy(HASH_COL, *key_cols).count().collect()
     entries.sort(key=lambda r: _sort_key(tuple(r[c] for c in [HASH_COL, *key_cols])))
     rank = k - before - sub_before

@@ -222,7 +222,7 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = stage.rows.where(F.col("split") == "train")
     counts = category_counts(train, CATEGORICAL_INPUTS)
     slots = _vocabulary_frame(stage).select("column_name", "category", "slot")
-    return counts.join(F.broadcast(slots), ["column_name", "category"]).select(
+    return counts.join(slots, ["column_name", "category"]).select(
         "column_name", "category", "slot", "train_rows")
 
 

@@ -194,7 +194,7 @@ def test_exact_quantiles_match_numpy_on_skewed_data(spark):
         assert got[name]["m"] == len(arr)
         for p in (0.25, 0.5, 0.75):
             assert got[name]["q"][p] == pytest.approx(np.quantile(arr, p), rel=1e-12)
-    tiny = order_statistics(df, ["a"], {"a": [0, len(values) - 1]}, buckets=4, collect_limit=10)
+    tiny = order_statistics(df, ["a"], {"a": [0, len(values) - 1]}, buckets=4)
     assert tiny[("a", 0)] == values.min() and tiny[("a", len(values) - 1)] == values.max()
 
 
@@ -214,17 +214,15 @@ def test_exact_quantiles_with_infinities(spark):
         assert got[p] == want
 
 
-def test_split_with_second_histogram(spark, monkeypatch):
+def test_split_takes_the_first_rows_by_hash(spark):
     import estately.operators.split as split_module
 
-    monkeypatch.setattr(split_module, "DIRECT_LIMIT", 0)
+    keys = ["listing_id", "run_id"]
     rows = [(0, 0)] * 300 + [(i, 1) for i in range(1, 701)]
     df = spark.createDataFrame(rows, "listing_id bigint, run_id bigint")
-    two_level = {(r[0], r[1], r[2]) for r in
-                 split_module.train_test_split(df.where("listing_id > 0"), ["listing_id", "run_id"]).collect()}
-    out = split_module.train_test_split(df, ["listing_id", "run_id"])
+    single = df.where("listing_id > 0")
+    in_order = sorted(tuple(r) for r in single.select(F.xxhash64(F.lit(42), *keys), *keys).collect())
+    test_rows = split_module.train_test_split(single, keys).where("split = 'test'").select(*keys)
+    assert sorted(map(tuple, test_rows.collect())) == sorted(r[1:] for r in in_order[:140])
+    out = split_module.train_test_split(df, keys)
     assert _split_counts(out)["test"] == 200 and out.count() == 1000
-    monkeypatch.setattr(split_module, "DIRECT_LIMIT", 200_000)
-    one_level = {(r[0], r[1], r[2]) for r in
-                 split_module.train_test_split(df.where("listing_id > 0"), ["listing_id", "run_id"]).collect()}
-    assert two_level == one_level
