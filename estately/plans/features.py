@@ -113,15 +113,17 @@ def fit_feature_stage(priced_rows: DataFrame, key_cols: list[str] | None = None,
     prepared = prepared.select(*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, "label")
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     rows = split_rows(prepared, key_cols, test_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    priced_rows.unpersist()  # the split has read, and so kept, all prepared rows
     train = rows.where(F.col("split") == "train")
     indexer, encoder, vocab = fit_one_hot(train, CATEGORICAL_INPUTS)
+    prepared.unpersist()  # the vocabulary has read all split rows
     scaler = PopulationScaler(inputCols=NUMERIC_INPUTS,
                               outputCols=[c + SCALED_SUFFIX for c in NUMERIC_INPUTS]).fit(train)
     assembler = VectorAssembler(
         inputCols=[c + "_vec" for c in CATEGORICAL_INPUTS] + [c + SCALED_SUFFIX for c in NUMERIC_INPUTS],
         outputCol="features")
     return FeatureStage(key_cols, rows, imputer, fences, indexer, encoder, scaler, assembler, vocab,
-                        persisted=[rows, prepared, priced_rows])
+                        persisted=[rows])
 
 
 # Jobs over the listing tables ------------------------------------------------

@@ -226,3 +226,18 @@ def test_split_takes_the_first_rows_by_hash(spark):
     assert sorted(map(tuple, test_rows.collect())) == sorted(r[1:] for r in in_order[:140])
     out = split_module.train_test_split(df, keys)
     assert _split_counts(out)["test"] == 200 and out.count() == 1000
+
+
+def test_approximate_median_is_near_the_middle(spark, small_dir):
+    before = P.select_features(spark, small_dir).collect()
+    after = P.approx_impute_median(spark, small_dir).collect()
+    assert len(before) == len(after)
+    for c in ("size", "floor_number", "year_built"):
+        known = sorted(float(r[c]) for r in before if r[c] is not None)
+        filled = sorted(r[c] for r in after)
+        for v in known:
+            filled.remove(v)
+        fill, = set(filled)  # one value stands in for every missing one
+        slack = 1 + 1e-4 * len(known)
+        assert sum(v < fill for v in known) <= len(known) / 2 + slack
+        assert sum(v <= fill for v in known) >= len(known) / 2 - slack

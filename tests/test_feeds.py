@@ -74,3 +74,20 @@ def test_corrected_feed_replaces_its_rejects(spark, tmp_path):
     assert (valid.count(), rejects.count()) == (1, 1)
     valid, rejects = ingest_feeds(feed(head, good, good), str(tmp_path))
     assert (valid.count(), rejects.count()) == (2, 0)
+
+
+def test_cleaning_stage_keeps_valid_records(spark, odd_dir, tmp_path):
+    """The clean CSV holds every valid record, typed; the second feed is made up."""
+    from estately.functions.cleaning import clean_fields
+    from estately.schema import RAW_FIELDS
+
+    key = ["file_id", "record_no", *RAW_FIELDS]
+    rows = lambda df: sorted(map(str, df.select(*key).collect()))
+    want = clean_fields(P.ingest_feed_files(spark, odd_dir), RAW_FIELDS)
+    assert rows(P.preprocess_raw_feed(spark, odd_dir)) == rows(want) != []
+
+    content = HEADER + "\n\"Лозенец, София\",125 000 €,Двустаен апартамент,85 кв.м,Тухла,2008 г.,3 етаж,N/A\n1,2\n"
+    spark.createDataFrame([(5, content)], "file_id long, content string").write.parquet(str(tmp_path / "feed_files.parquet"))
+    row, = P.preprocess_raw_feed(spark, str(tmp_path)).collect()
+    assert (row["record_no"], row["price"], row["size"], row["year_built"], row["floor_number"]) == (1, 125000, 85, 2008, 3)
+    assert row["construction_type"] == "Тухла" and row["floor_type"] is None

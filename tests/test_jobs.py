@@ -123,7 +123,7 @@ def test_training_stage_laws_and_pipeline_roundtrip(spark, small_dir, tmp_path):
     coef, *_ = np.linalg.lstsq(xi, y, rcond=None)
     fitted = stage.model(QUICK_CANDIDATES[0]).transform(stage.train).select("prediction").collect()
     spark_fit = np.array([r[0] for r in fitted])
-    assert np.mean(np.abs(spark_fit - xi @ coef)) < 1e-3 * np.mean(np.abs(y))
+    assert np.max(np.abs(spark_fit - xi @ coef)) < 1e-6 * np.mean(np.abs(y))
     stage.release()
 
 
