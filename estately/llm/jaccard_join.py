@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estately.llm.arrays import shingle_sets
@@ -27,7 +27,7 @@ from estately.sources.tables import read_table
 
 MISS_PROBABILITY = 1e-9
 MOST_BANDS = 40
-#: Shingles that one comparison task holds; larger clusters are compared block by block.
+#: Shingles in a block; clusters that are larger are compared in several blocks.
 BLOCK_SHINGLES = 2_000_000
 MOST_GROUPS = 32
 
@@ -150,6 +150,40 @@ def _compare(words: int, percent: int):
     return run
 
 
+def _task(i: Column, j: Column) -> Column:
+    return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+
+
+def _block(blocks: str, dealing: int) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(dealing)), F.col(blocks))
+
+
+def _dealt_twice(members: DataFrame) -> DataFrame:
+    """Each member in one block of its cluster, and in one of another dealing if there are several.
+
+    Copies that link within their blocks are thereby linked across all blocks, at a cost that
+    grows with the cluster and not with its square.
+    """
+    first, second = (_task(F.lit(d), _block("blocks", d)) for d in (0, 1))
+    return members.withColumn("tasks", F.when(F.col("blocks") > 1, F.array(first, second)).otherwise(F.array(first)))
+
+
+def _apart(large: DataFrame, found: DataFrame) -> DataFrame:
+    """Tasks for what blocks alone can't tell: members outside their cluster's largest class meet
+    every other member. Within the largest class all are linked already."""
+    parts = (large.join(found.select("node", F.col("component").alias("part")), "node", "left")
+             .withColumn("part", F.coalesce("part", "node")))
+    sizes = parts.groupBy("component", "part").agg(F.sum("n").alias("n")).groupBy("component").agg(
+        F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("total"))
+    rest = sizes.where("total > most.n").select("component", F.col("most.part").alias("largest"), F.ceil(
+        (F.col("total") - F.col("most.n")) / BLOCK_SHINGLES).cast("int").alias("rest_blocks"))
+    every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    met = F.transform(every("rest_blocks"), lambda i: _task(i, _block("blocks", 0)))
+    meets = F.transform(every("blocks"), lambda j: _task(_block("rest_blocks", 0), j))
+    return parts.join(rest, "component").withColumn(
+        "tasks", F.when(F.col("part") == F.col("largest"), met).otherwise(F.array_union(met, meets)))
+
+
 def similar_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents whose sets of ``words``-word shingles are alike.
@@ -174,17 +208,22 @@ def similar_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     clusters = connected_components(
         spark, keyed.join(shared, "key").select("node", "head").where("node != head").distinct(), "node", "head")
 
-    members = saved(spark, nodes.groupBy("node").agg(F.sum("n_shingles").alias("n")).join(clusters, "node"))
+    members = nodes.groupBy("node").agg(F.sum("n_shingles").alias("n")).join(clusters, "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    # Every two blocks of a cluster meet in one task; nearly all clusters have one block.
-    dealt = (members.join(blocks, "component")
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    tasks = (given.join(dealt, given.id == dealt.node).select("component", "i", "j", "id", "text")
-             .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j"))
-    links = tasks.mapInArrow(_compare(words, percent), "a long, b long")
-    found = connected_components(spark, links, "a", "b")
+    members = saved(spark, members.join(blocks, "component"))
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        """Links among the members that ``tasks``, an array of numbered pairs, brings together."""
+        placed = dealt.select("node", "component", F.inline("tasks"))
+        rows = (given.join(placed, given.id == placed.node).select("component", "i", "j", "id", "text")
+                .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j"))
+        return rows.mapInArrow(_compare(words, percent), "a long, b long")
+
+    found = connected_components(spark, compared(_dealt_twice(members)), "a", "b")
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = connected_components(spark, known.unionByName(compared(_apart(large, found))), "a", "b")
 
     classes = nodes.join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class"))

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from estately.llm import byte_bpe, chat, fingerprints, quality, secrets, warc
+from estately.llm import byte_bpe, chat, fingerprints, jaccard_join, quality, secrets, warc
 from estately.llm.decontaminate import find_leaks
 from estately.llm.jaccard_join import similar_documents
 from estately.llm.main_text import main_text
@@ -41,6 +41,29 @@ def test_similar_documents(spark):
     assert similar_documents(spark, table(spark, []).where("false")).count() == 0
 
 
+def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
+    """A chain and a crowd of near copies, far larger than a block, against comparing all pairs."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 700)
+    apart, large = jaccard_join._apart, []
+    monkeypatch.setattr(jaccard_join, "_apart", lambda members, found: large.append(members.count()) or apart(members, found))
+    rng, base, texts = random.Random(5), prose(1, 60).split(), []
+    for n in range(50):
+        words = list(base)
+        for at in rng.sample(range(60), n % 4):
+            words[at] = f"new{n}"
+        texts.append(words)
+    texts += [base[n:] + [f"end{k}" for k in range(n)] for n in range(1, 25)]
+    sets = [{tuple(t[k:k + 3]) for k in range(len(t) - 2)} for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                want = [min(want[a], want[b]) if c in (want[a], want[b]) else c for c in want]
+    rows = table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    got = {r.doc_id: r.component_id for r in similar_documents(spark, rows, words=3, percent=90).collect()}
+    assert large[0] > 20 and 1 < len(set(want)) < len(texts) and [got[i] for i in range(len(texts))] == want
+
+
 def test_repeats_match_brute_force(spark):
     shared, line = prose(3, 40), "é" * 40
     rows = [(4, prose(4, 30) + shared), (2, shared[7:] + prose(5, 9)), (9, shared), (6, line + line), (5, line), (1, "ab" * 200),
