@@ -3,7 +3,8 @@
 Markup is stripped so that every block of a page is one line and every part that is not
 reading matter (menus, adverts, forms and the like) leaves blank lines. The lengths of text
 in a window sliding over the lines surge where the article begins and dive where it ends;
-the text between those points is kept.
+the text between those points is kept. A page that marks its article needs no such guess:
+all reading matter of the marked element is kept.
 """
 
 from __future__ import annotations
@@ -54,11 +55,11 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
             or "display:none" in values.get("style", "").replace(" ", "").lower())
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's text blocks and whether each lies in a marked article; "" is a blank line."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """The page's text blocks and the number of the outermost marked article around each, or 0; "" is a blank line."""
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    articles = 0
+    articles, outermost = 0, 0  # open ones, and those begun outside any other
     leaving, depth = "", 0  # the element beside the article that is being skipped
     at = 0
 
@@ -66,8 +67,8 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, articles > 0))
-        lines.extend([("", articles > 0)] * blanks)
+            lines.append((text, outermost if articles else 0))
+        lines.extend([("", 0)] * blanks)
 
     while True:
         token = _TOKEN.search(page, at)
@@ -98,10 +99,10 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 end_line(WINDOW)
             elif not closing:
                 end_line(WINDOW)
+                outermost += articles == 0
                 articles += 1
         elif not closing and tag not in VOID and _is_aside(tag, token[3], articles > 0):
-            # within an article a skipped part is a short gap, elsewhere text dives
-            end_line(1 if articles else WINDOW)
+            end_line(WINDOW)
             leaving, depth = tag, 1
         elif tag not in INLINE:
             end_line()
@@ -112,10 +113,18 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None) -> str:
     """The article of an HTML page; "" for a null or empty page and one without text.
 
+    Of several marked articles that don't lie in one another, the longest is kept, whole.
     Blocks are joined in page order by one space; white space within a block becomes one
     space; character references are decoded. Unclosed elements and comments end with the page.
     """
     lines = page_lines(page or "")
+    marked: dict[int, int] = {}
+    for text, article in lines:
+        if article:
+            marked[article] = marked.get(article, 0) + len(text)
+    if marked:
+        longest = max(marked, key=marked.get)
+        return " ".join(text for text, article in lines if article == longest)
     sizes = [len(text) for text, _ in lines]
     regions: list[tuple[int, int, int]] = []  # first line, end, most text in a window
     begin, peak = None, 0
@@ -129,13 +138,8 @@ def main_text(page: str | None) -> str:
             begin = None
     if not regions:
         return ""
-    marked = [r for r in regions if any(inside and text for text, inside in lines[r[0]:r[1]])]
-    if marked:
-        best = max(marked, key=lambda r: sum(sizes[r[0]:r[1]]))
-        kept = [best]
-    else:
-        highest = max(r[2] for r in regions)
-        kept = [r for r in regions if r[2] >= PEAK_SHARE * highest]
+    highest = max(r[2] for r in regions)
+    kept = [r for r in regions if r[2] >= PEAK_SHARE * highest]
     return " ".join(text for a, b, _ in kept for text, _ in lines[a:b] if text)
 
 

@@ -148,6 +148,13 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<!-- open") == ""
 
 
+def test_marked_article_is_kept_whole():
+    icons = "<button>a</button><svg></svg><button>b</button>"
+    assert main_text(f"<article><h1>Title</h1>{icons}<p>Long text of it.</p></article>") == "Title Long text of it."
+    parts = "<main><h1>Title</h1><article>First part.</article><article>Second one.</article></main><article>Other</article>"
+    assert main_text(parts) == "Title First part. Second one."
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a", "same"), (2, None, "same"), (3, "c", None), (4, "d\r\ne", "é" * 9000)],
                                   "page_id long, url string, html string")
