@@ -1,7 +1,8 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block of a page is one line and every part that is not
-reading matter (menus, adverts, forms and the like) leaves blank lines. The lengths of text
+reading matter (menus, adverts, forms and the like) leaves blank lines: one between blocks of
+the same parent, which it only interrupts, and more between other parts. The lengths of text
 in a window sliding over the lines surge where the article begins and dive where it ends;
 the text between those points is kept. A page that marks its article needs no such guess:
 all reading matter of the marked element is kept.
@@ -20,7 +21,8 @@ from estately.sources.tables import read_table
 
 #: Lines in a window; as many blank lines make the text dive.
 WINDOW = 3
-#: Without a marked article, text is kept where a window holds at least this share of the fullest one.
+#: Without a marked article, text is kept from the first to the last place where a window holds
+#: at least this share of the fullest one.
 PEAK_SHARE = 0.25
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
@@ -29,6 +31,8 @@ _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 ASIDE = {"nav", "footer", "header", "aside", "form", "menu", "dialog", "button", "select", "svg", "head", "object"}
 ARTICLE = {"article", "main"}
+#: Elements that part a page; other blocks, and those of these that hold only text, are paragraphs of their parent.
+PARENTS = {"center", "div", "fieldset", "header", "section", "table", "td", "th"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
@@ -57,18 +61,30 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 def page_lines(page: str) -> list[tuple[str, int]]:
     """The page's text blocks and the number of the outermost marked article around each, or 0; "" is a blank line."""
-    lines: list[tuple[str, int]] = []
+    blocks: list[tuple[str, int, int]] = []  # text ("" for a skipped part), article and parent
+    parents, n_parents = [("", 0)], 0
+    only_text = False  # whether the innermost parent has held no other block so far
     parts: list[str] = []
     articles, outermost = 0, 0  # open ones, and those begun outside any other
     leaving, depth = "", 0  # the element beside the article that is being skipped
     at = 0
 
-    def end_line(blanks: int = 0) -> None:
+    def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, outermost if articles else 0))
-        lines.extend([("", 0)] * blanks)
+            blocks.append((text, outermost if articles else 0, parents[-1][1]))
+
+    def end_parent(tag: str) -> None:
+        if only_text and parents[-1][0] == tag:
+            number = parents.pop()[1]
+            i = len(blocks)
+            while i and blocks[i - 1][2] == number:
+                i -= 1
+                blocks[i] = (*blocks[i][:2], parents[-1][1])
+        elif any(tag == name for name, _ in parents):
+            while parents.pop()[0] != tag:
+                pass
 
     while True:
         token = _TOKEN.search(page, at)
@@ -96,17 +112,34 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             elif closing and articles:
                 end_line()
                 articles -= 1
-                end_line(WINDOW)
             elif not closing:
-                end_line(WINDOW)
+                end_line()
                 outermost += articles == 0
                 articles += 1
         elif not closing and tag not in VOID and _is_aside(tag, token[3], articles > 0):
-            end_line(WINDOW)
+            end_line()
+            blocks.append(("", 0, 0))
             leaving, depth = tag, 1
+            only_text = False
         elif tag not in INLINE:
             end_line()
+            if tag in PARENTS and closing:
+                end_parent(tag)
+            elif tag in PARENTS:
+                n_parents += 1
+                parents.append((tag, n_parents))
+            if tag not in VOID:
+                only_text = tag in PARENTS and not closing
     end_line()
+    lines: list[tuple[str, int]] = []
+    skipped, last = False, 0
+    for text, article, parent in blocks:
+        if text:
+            if skipped:
+                lines.extend([("", 0)] * (1 if parent == last else WINDOW))
+            lines.append((text, article))
+            last = parent
+        skipped = not text
     return lines
 
 
@@ -140,7 +173,7 @@ def main_text(page: str | None) -> str:
         return ""
     highest = max(r[2] for r in regions)
     kept = [r for r in regions if r[2] >= PEAK_SHARE * highest]
-    return " ".join(text for a, b, _ in kept for text, _ in lines[a:b] if text)
+    return " ".join(text for text, _ in lines[kept[0][0]:kept[-1][1]] if text)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -155,6 +155,14 @@ def test_marked_article_is_kept_whole():
     assert main_text(parts) == "Title First part. Second one."
 
 
+def test_unmarked_article_goes_on_after_skipped_parts():
+    long, ad = prose(20, 90), "<div class=ad>buy</div>"
+    menu = "<div id=top><div>Name</div><p>of the site</p></div><nav>menu</nav>"
+    page = f"{menu}<div id=text><h1>Title</h1>{ad}<p>{long}</p>{ad}<div>Short<br>end.</div></div><footer>f</footer><div><p>Imprint</p></div>"
+    assert main_text(page) == f"Title {long} Short end."
+    assert main_text(f"<div><p>{long}</p></div>{ad}<div><p>Short.</p></div>{ad}<div><p>{long}</p></div>") == f"{long} Short. {long}"
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a", "same"), (2, None, "same"), (3, "c", None), (4, "d\r\ne", "é" * 9000)],
                                   "page_id long, url string, html string")
