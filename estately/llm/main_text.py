@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,29 +44,94 @@ ASIDE_NAMES = re.compile(
     r"|nav|navbar|navigation|menu|breadcrumbs?|footer|site-header|page-header|masthead|comments?|disqus|replies|respond|share"
     r"|sharing|social|related|recommended|newsletter|subscribe|signup|popup|modal|overlay|login|search|pagination|pager)"
     r"(?:[-_\d].*)?", re.I)
+#: An element with such a name is around the article instead if at most this share of the page's text is outside it.
+OUTSIDE_SHARE = 0.2
+#: A discussion can be that much longer than its article.
+DISCUSSION_NAMES = re.compile(r"(?:comments?|disqus|replies|respond)(?:[-_\d].*)?", re.I)
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "alertdialog"}
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+
+
+def _aside_names(tag: str, attributes: str) -> list[str]:
+    """Class names and ids that parts beside the article have."""
+    if tag in ARTICLE or tag in ("html", "body") or not attributes.strip():
+        return []
+    values = _values(attributes)
+    return [n for n in f"{values.get('class', '')} {values.get('id', '')}".split() if ASIDE_NAMES.fullmatch(n)]
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a part beside the article; an article's own header holds its title."""
+    """Whether an element is a part beside the article, whatever its name; an article's own header holds its title."""
     if tag in ASIDE:
         return not (tag == "header" and in_article)
     if tag in ARTICLE or tag in ("html", "body") or not attributes.strip():
         return tag == "article" and bool(re.search(r"comment", attributes, re.I))
-    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    return (any(ASIDE_NAMES.fullmatch(n) for n in names) or values.get("role", "").lower() in ASIDE_ROLES
+    values = _values(attributes)
+    return (values.get("role", "").lower() in ASIDE_ROLES
             or re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)", _ATTRIBUTE.sub(" ", attributes)) is not None
             or "display:none" in values.get("style", "").replace(" ", "").lower())
 
 
+def _around_article(page: str) -> set[int]:
+    """Where elements begin that are named like a part beside the article but are around it.
+
+    Such an element holds the main element, an article longer than all text outside the
+    element, or most of the page's text. Text of other parts beside the article doesn't count.
+    """
+    opened: dict[str, list[list]] = {}  # by tag: where it begins, text before it, text to its end, names, articles before it
+    named, articles, size, at = [], [], 0, 0
+    while token := _TOKEN.search(page, at):
+        size += len("".join(page[at:token.start()].split()))
+        at, tag = token.end(), (token[2] or "").lower()
+        if not tag or tag in VOID or tag in INLINE:
+            continue
+        if token[1] == "/":
+            if opened.get(tag):
+                element = opened[tag].pop()
+                talk = element[3] and any(map(DISCUSSION_NAMES.fullmatch, element[3])) and len(articles) == element[4]
+                if element[3] is None or talk:  # beside the article
+                    size = element[1]
+                    del articles[element[4]:]
+                element[2] = size
+        elif tag in RAW:
+            at = re.compile(rf"</{re.escape(tag)}\s*>|\Z", re.I).search(page, at).end()
+        else:
+            aside = _is_aside(tag, token[3], any(opened.get(a) for a in ARTICLE))
+            element = [token.start(), size, None, None if aside else _aside_names(tag, token[3]), len(articles)]
+            opened.setdefault(tag, []).append(element)
+            if tag in ARTICLE and not aside:
+                articles.append((tag, element))
+            elif element[3] and tag not in ("p", "li"):
+                named.append(element)
+    size += len("".join(page[at:].split()))
+    around = set()
+    for begin, before, after, names, n_before in named:
+        after = size if after is None else after
+        outside = size - (after - before)
+        most = outside <= (0 if any(map(DISCUSSION_NAMES.fullmatch, names)) else OUTSIDE_SHARE * size)
+        for tag, (_, first, end, *_) in articles[n_before:] if not most else ():
+            if first >= after:
+                break
+            if tag == "main" or (size if end is None else end) - first > outside:
+                most = True
+                break
+        if most:
+            around.add(begin)
+    return around
+
+
 def page_lines(page: str) -> list[tuple[str, int]]:
     """The page's text blocks and the number of the outermost marked article around each, or 0; "" is a blank line."""
     blocks: list[tuple[str, int, int]] = []  # text ("" for a skipped part), article and parent
     parents, n_parents = [("", 0)], 0
+    n_open: Counter[str] = Counter()  # parents by tag
     only_text = False  # whether the innermost parent has held no other block so far
     parts: list[str] = []
     articles, outermost = 0, 0  # open ones, and those begun outside any other
+    around: set[int] | None = None  # looked up where the first element has the name of a part beside the article
     leaving, depth = "", 0  # the element beside the article that is being skipped
     at = 0
 
@@ -75,6 +141,16 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         if text:
             blocks.append((text, outermost if articles else 0, parents[-1][1]))
 
+    def is_beside(tag: str, token: re.Match) -> bool:
+        nonlocal around
+        if _is_aside(tag, token[3], articles > 0):
+            return True
+        if not _aside_names(tag, token[3]):
+            return False
+        if around is None:
+            around = _around_article(page)
+        return token.start() not in around
+
     def end_parent(tag: str) -> None:
         if only_text and parents[-1][0] == tag:
             number = parents.pop()[1]
@@ -82,9 +158,12 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             while i and blocks[i - 1][2] == number:
                 i -= 1
                 blocks[i] = (*blocks[i][:2], parents[-1][1])
-        elif any(tag == name for name, _ in parents):
-            while parents.pop()[0] != tag:
-                pass
+        elif n_open[tag]:
+            while (name := parents.pop()[0]) != tag:
+                n_open[name] -= 1
+        else:
+            return
+        n_open[tag] -= 1
 
     while True:
         token = _TOKEN.search(page, at)
@@ -116,7 +195,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
                 end_line()
                 outermost += articles == 0
                 articles += 1
-        elif not closing and tag not in VOID and _is_aside(tag, token[3], articles > 0):
+        elif not closing and tag not in VOID and is_beside(tag, token):
             end_line()
             blocks.append(("", 0, 0))
             leaving, depth = tag, 1
@@ -128,6 +207,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             elif tag in PARENTS:
                 n_parents += 1
                 parents.append((tag, n_parents))
+                n_open[tag] += 1
             if tag not in VOID:
                 only_text = tag in PARENTS and not closing
     end_line()

@@ -163,6 +163,18 @@ def test_unmarked_article_goes_on_after_skipped_parts():
     assert main_text(f"<div><p>{long}</p></div>{ad}<div><p>Short.</p></div>{ad}<div><p>{long}</p></div>") == f"{long} Short. {long}"
 
 
+def test_names_of_elements_around_the_article():
+    long, rest = prose(21, 60), "<div class=sidebar>Links</div><div id=comments><p>nice</div>"
+    for inner in (f"<article>{long}</article>", f"<main>{long}</main>", f"<p>{long}</p>"):
+        assert main_text(f"<a>Skip</a><div id=page class='nav-open'><div class=sidebar-right>{inner}{rest}</div></div><footer>f</footer>") in (
+            long, f"Skip {long}")
+    teasers = "<div class=related><article>Read this</article><article>and that</article></div>"
+    talk = f"<div id=comments><p>{prose(22, 900)}</p></div>"
+    assert main_text(f"<div><p>{long}</p></div>{teasers}{talk}") == long
+    assert main_text(f"<div class=nav-open><article>{long}</article></div>{talk}") == long
+    assert main_text(f"<div class=comments-open><p>{long}</p></div>") == long
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a", "same"), (2, None, "same"), (3, "c", None), (4, "d\r\ne", "é" * 9000)],
                                   "page_id long, url string, html string")
