@@ -3,7 +3,9 @@
 Texts are bytes, and a passage is any string of ``length`` bytes. To find equal passages
 anywhere in the corpus without comparing all texts, each text is cut into chunks of passages
 that have the same smallest hash of their short substrings. Equal passages have the same one,
-so they meet in one shard, and each passage of the corpus lies in exactly one shard.
+so they meet in one shard, and each passage of the corpus lies in exactly one shard. Where a
+hash is so common that its passages would overfill a shard, they are parted by their next
+smallest hash, which equal passages share too.
 
 A shard sorts its suffixes by Larsson-Sadakane refinement in numpy and takes their common
 prefixes by Kasai's method; a shard beyond SHARD_BYTES is sorted in parts, whose distinct
@@ -32,10 +34,16 @@ CHUNK = 255
 #: Text that one shard should hold, and the most whose suffixes are sorted together.
 SHARD_TARGET = 8 << 20
 SHARD_BYTES = 4 << 20
+#: One slice of text in so many, of so many bytes, is cut to find the hashes that are too common.
+SAMPLE_EVERY = 64
+SAMPLE_SLICE = 4096
+#: How often passages are parted by one more hash.
+MOST_PARTED = 4
 #: Text of whole documents that is cut at a time.
 BATCH_BYTES = 12 << 20
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FAR = np.iinfo(np.int64).max
+_LAST = np.uint64(np.iinfo(np.uint64).max)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -64,14 +72,40 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _part(least: np.ndarray, hashes: np.ndarray, fits: np.ndarray, reach: int, common: np.ndarray) -> np.ndarray:
+    """Smallest hashes of passages, those in ``common`` mixed with the next smallest of the same passage.
+
+    That is repeated while the mixed hash is in ``common`` too. ``hashes`` are those of the
+    short substrings, of which each passage has ``reach``.
+    """
+    heads = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    runs = np.isin(least[heads], common)
+    if not runs.any():
+        return least
+    wanted = np.flatnonzero(np.repeat(runs, np.diff(np.append(heads, len(least)))) & fits)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, reach)
+    keys = least.copy()
+    for a in range(0, len(wanted), 1 << 15):
+        at = wanted[a:a + (1 << 15)]
+        last = least[at]
+        while len(at):
+            window = windows[at]
+            last = np.where(window > last[:, None], window, _LAST).min(axis=1)
+            keys[at] = (keys[at] ^ last) * _FACTORS[60]
+            keys[at] ^= keys[at] >> np.uint64(32)
+            again = (last != _LAST) & np.isin(keys[at], common)
+            at, last = at[again], last[again]
+    return keys
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Chunks of whole texts: first byte, number of bytes, row, shard hash and content hash."""
     n = len(data) - length + 1
     none = np.zeros(0, np.int64)
     if n <= 0:
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     words = _words(data)
-    least = _hash_strings(words, ANCHOR, len(data) - ANCHOR + 1)
+    least = hashes = _hash_strings(words, ANCHOR, len(data) - ANCHOR + 1)
     span, reach = 1, length - ANCHOR + 1
     while span < reach:
         step = min(span, reach - span)
@@ -79,6 +113,8 @@ def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray
         span += step
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     fits = np.arange(length, n + length) <= offsets[1:][rows]
+    if len(common):
+        least = _part(least, hashes, fits, reach, common)
     first = fits.copy()
     first[1:] &= ~fits[:-1] | (least[1:] != least[:-1]) | (rows[1:] != rows[:-1])
     starts = np.flatnonzero(first)
@@ -116,7 +152,46 @@ def _pack_text(data: np.ndarray) -> bytes:
     return zstandard.compress(data, 3)
 
 
-def _to_shards(length: int, shards: int):
+def _chunk_keys(length: int, common: np.ndarray):
+    """Batches of texts to the shard hash, content hash and size of their chunks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(0))
+            for a, b in whole_row_chunks(offsets):
+                base = offsets[a]
+                _, sizes, _, least, content = _cut(data[base:offsets[b]], offsets[a:b + 1] - base, length, common)
+                _, first = np.unique(content, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in (least, content, sizes)],
+                                                 ["key", "content", "size"])
+
+    return run
+
+
+def _common_hashes(given: DataFrame, length: int, most: int) -> np.ndarray:
+    """Shard hashes whose chunks hold more than about ``most`` bytes of distinct text.
+
+    Estimated from slices spread over all texts: it only matters for the shards' sizes, not for
+    what is found, as equal passages are parted alike.
+    """
+    step = SAMPLE_EVERY * SAMPLE_SLICE
+    slices = given.withColumn("first", F.pmod(F.xxhash64("id"), F.lit(SAMPLE_EVERY)) * SAMPLE_SLICE + 1).where(
+        F.octet_length("text") >= F.col("first")).select(F.explode(F.transform(
+            F.sequence(F.col("first"), F.octet_length("text").cast("long"), F.lit(step).cast("long")),
+            lambda at: F.substring(F.col("text"), at.cast("int"), F.lit(SAMPLE_SLICE)))).alias("text"))
+    common = np.zeros(0, np.uint64)
+    for _ in range(MOST_PARTED):
+        chunks = slices.mapInArrow(_chunk_keys(length, common), "key long, content long, size long")
+        found = (chunks.groupBy("key", "content").agg(F.first("size").alias("size")).groupBy("key").agg(F.sum("size").alias("size"))
+                 .where(F.col("size") * SAMPLE_EVERY > most).select("key").collect())  # fewer than there are shards
+        fresh = np.setdiff1d(np.array([r["key"] for r in found], np.int64).view(np.uint64), common)
+        if not len(fresh):
+            break
+        common = np.union1d(common, fresh)
+    return common
+
+
+def _to_shards(length: int, shards: int, common: np.ndarray):
     """Batches of (id, text) to packed chunks by shard.
 
     Of equal chunks that are cut together only the smallest id's carries its text on: the
@@ -136,7 +211,8 @@ def _to_shards(length: int, shards: int):
         found = []
         for a, b in whole_row_chunks(offsets):
             base = offsets[a]
-            starts, sizes, rows, least, content = _cut(data[base:offsets[b]], offsets[a:b + 1] - base, length)
+            starts, sizes, rows, least, content = _cut(data[base:offsets[b]], offsets[a:b + 1] - base, length,
+                                                      common)
             found.append((starts + base, sizes, rows + a, (least % np.uint64(shards)).astype(np.int64), content))
         starts, sizes, rows, shard, content = (np.concatenate(x) for x in zip(*found))
         documents = ids[rows]
@@ -414,8 +490,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = math.ceil((total + 1) * 3.5 / SHARD_TARGET)
     buckets = math.ceil((total + 1) / SHARD_TARGET) | 1  # odd, against ids in even steps
-    chunks = given.where("id is not null").mapInArrow(
-        _to_shards(length, shards), "shard long, n long, places binary, texts binary")
+    known = given.where("id is not null")
+    common = _common_hashes(known, length, SHARD_TARGET) if shards > 1 else np.zeros(0, np.uint64)
+    chunks = known.mapInArrow(
+        _to_shards(length, shards, common), "shard long, n long, places binary, texts binary")
     found = chunks.groupBy("shard").applyInArrow(_find_repeats(length, buckets), "bucket long, n long, ranges binary")
     texts = given.mapInArrow(_pack_texts(buckets), "bucket long, n long, places binary, texts binary")
     return (texts.groupBy("bucket").cogroup(found.groupBy("bucket"))

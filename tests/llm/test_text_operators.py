@@ -6,9 +6,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
-from estately.llm import byte_bpe, chat, fingerprints, jaccard_join, quality, secrets, warc
+from estately.llm import byte_bpe, chat, fingerprints, jaccard_join, quality, repeats, secrets, warc
 from estately.llm.decontaminate import find_leaks
 from estately.llm.jaccard_join import similar_documents
 from estately.llm.main_text import main_text
@@ -64,10 +66,8 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert large[0] > 20 and 1 < len(set(want)) < len(texts) and [got[i] for i in range(len(texts))] == want
 
 
-def test_repeats_match_brute_force(spark):
-    shared, line = prose(3, 40), "é" * 40
-    rows = [(4, prose(4, 30) + shared), (2, shared[7:] + prose(5, 9)), (9, shared), (6, line + line), (5, line), (1, "ab" * 200),
-            (3, "ab" * 90 + "c")]
+def without_repeats(rows):
+    """Texts without the bytes of passages that a smaller id has, by comparing all passages."""
     seen, want = {}, {}
     for i, text in sorted(rows):
         data = text.encode()
@@ -75,8 +75,29 @@ def test_repeats_match_brute_force(spark):
         for p in range(len(data) - 49):
             seen.setdefault(data[p:p + 50], i)
         want[i] = bytes(b for p, b in enumerate(data) if p not in cut)
+    return want
+
+
+def test_repeats_match_brute_force(spark):
+    shared, line = prose(3, 40), "é" * 40
+    rows = [(4, prose(4, 30) + shared), (2, shared[7:] + prose(5, 9)), (9, shared), (6, line + line), (5, line), (1, "ab" * 200),
+            (3, "ab" * 90 + "c")]
     got = {r.doc_id: bytes(r.kept) for r in remove_repeats(table(spark, rows)).collect()}
-    assert got == want | {900: b"", 901: b" \n", 902: b""}
+    assert got == without_repeats(rows) | {900: b"", 901: b" \n", 902: b""}
+
+
+def test_passages_with_a_common_string_are_dealt_over_shards(spark, monkeypatch):
+    texts = [re.sub(" ", " the the ", prose(s, 60)) for s in range(30, 60)]
+    rows = [(i, text + texts[i // 2][200:400]) for i, text in enumerate(texts)]
+    monkeypatch.setattr(repeats, "SHARD_TARGET", 4000)
+    monkeypatch.setattr(repeats, "SAMPLE_EVERY", 1, raising=False)
+    to_shards, given = repeats._to_shards, []
+    monkeypatch.setattr(repeats, "_to_shards", lambda *args: given.append(args) or to_shards(*args))
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(table(spark, rows)).collect()} == without_repeats(rows) | {
+        900: b"", 901: b" \n", 902: b""}
+    batch = pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows]), pa.array([t.encode() for _, t in rows])], ["id", "text"])
+    dealt = [len(zstandard.decompress(t)) for out in to_shards(*given[0])(iter([batch])) for t in out["texts"].to_pylist()]
+    assert max(dealt) < sum(dealt) / 5
 
 
 def test_passages_of_parts_are_merged():
