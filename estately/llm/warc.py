@@ -231,19 +231,21 @@ class _Reader(DataSourceReader):
 
     def _inflate_headers(self, plain, source: _Input, length: int) -> bytes:
         """Inflate until the HTTP headers' end, from as little of the member as that takes."""
-        given, text = _HEAD_BYTES, b""
-        while text.count(b"\r\n\r\n") < 2 and given < length:
+        given, text, ends, at = _HEAD_BYTES, bytearray(), 0, 0
+        while ends < 2 and not plain.eof:
             piece = plain.unconsumed_tail
-            if not piece:
+            if not piece and given < length:
                 piece = source.peek(min(length, given + 1024))[given:]
                 given += len(piece)
-            if not piece:
-                break
-            text += plain.decompress(piece, 2048)
-            if plain.eof:
+            more = plain.decompress(piece, 2048)  # without a piece, what the last one still holds
+            if not piece and not more:
                 break
+            text += more
+            while ends < 2 and (end := text.find(b"\r\n\r\n", at)) >= 0:
+                ends, at = ends + 1, end + 4
+            at = max(at, len(text) - 3)
         self._given = given
-        return text
+        return bytes(text)
 
     @staticmethod
     def _inflate_member(source: _Input) -> bytes:

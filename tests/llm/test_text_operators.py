@@ -207,6 +207,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert records.where("record_type = 'revisit'").count() == 1
 
 
+def test_archives_hold_long_headers(spark, tmp_path):
+    url = "http://a/" + "x" * 50_000
+    warc.write_warc(spark, spark.createDataFrame([(1, url, "same"), (2, url, "same")], "page_id long, url string, html string"),
+                    str(tmp_path / "w"))
+    records = warc.read_warc(spark, str(tmp_path / "w"), ["record_type", "target_uri", "payload_length"]).collect()
+    assert sorted(map(tuple, records)) == [("response", url, 4), ("revisit", url, 4)]
+
+
 def test_quality_separates_made_up_classes(spark):
     good = [(i, prose(i, 150)) for i in range(300)]
     bad = [(i, re.sub(" ", "### ", prose(i, 150).upper())) for i in range(300, 600)]
