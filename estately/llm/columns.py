@@ -26,7 +26,7 @@ def with_made_column(df: DataFrame, source: str, out: str, kind: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = start()
-        types = {"binary": pa.binary(), "double": pa.float64(), "string": pa.string()}
+        types = {"binary": pa.binary(), "double": pa.float64(), "long": pa.int64(), "string": pa.string()}
         parts = (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
         for batch in parts:
             made = pa.array(values(batch.column(len(kept))), types[kind])
