@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estately.functions.cleaning import (
-    NULL_TOKENS, clean_fields, cleaned_field, first_number, first_word, first_year,
-    floor_level, location_name, null_token, price_digits, with_null_tokens,
+    NULL_TOKENS, WHITESPACE, clean_fields, cleaned_field, first_number, first_word, first_year,
+    floor_level, location_name, null_token, price_digits, strip_whitespace, with_null_tokens,
 )
-from estately.schema import RAW_FIELDS
+from estately.schema import CATEGORICAL_INPUTS, RAW_FIELDS
 from estately.sources.tables import read_table
 
 RAW_COLUMNS = ["listing_id", "run_id", "scraped_at", *RAW_FIELDS]
@@ -74,6 +74,27 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_listing_rows(raw_listings(spark, tables_dir))
 
 
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories written in several ways, and for each spelling the one to use."""
+    return spellings(clean_listings(spark, tables_dir), CATEGORICAL_INPUTS)
+
+
+def spellings(clean: DataFrame, cols: list[str]) -> DataFrame:
+    """Every value of each column with its rows, its category's most frequent spelling and number of spellings.
+
+    Two values are one category if only case and white space tell them apart; any Unicode white
+    space counts. Of equally frequent spellings the first by code point is preferred.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    values = (clean.select(F.inline(pairs)).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    plain = F.lower(F.regexp_replace(strip_whitespace("value"), f"{WHITESPACE}+", " "))
+    values = values.withColumn("plain", plain)
+    categories = values.groupBy("column_name", "plain").agg(
+        F.min(F.struct(-F.col("rows"), "value"))["value"].alias("preferred"), F.count(F.lit(1)).alias("spellings"))
+    return values.join(categories, ["column_name", "plain"]).select("column_name", "value", "preferred", "rows", "spellings")
+
+
 def cleaning_report_of(raw: DataFrame) -> DataFrame:
     """Per field: all rows, values present, values left after cleaning, and failures.
 
@@ -187,3 +208,14 @@ DEDUPE_RAW_LISTINGS_SQL = (
     "SELECT listing_id, run_id, scraped_at, " + ", ".join(RAW_FIELDS)
     + ", count(*) AS copies FROM raw_listings GROUP BY ALL"
 )
+
+_SPACE_SQL = "[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}\\x{0b}]+"
+
+CATEGORY_SPELLINGS_SQL = (
+    "WITH clean AS (" + CLEAN_LISTINGS_SQL + "), v AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value FROM clean WHERE {c} IS NOT NULL" for c in CATEGORICAL_INPUTS)
+    + "), n AS (SELECT column_name, value, count(*) AS rows, lower(trim(regexp_replace(value, '" + _SPACE_SQL
+    + "', ' ', 'g'))) AS plain FROM v GROUP BY ALL)"
+    " SELECT column_name, value, first_value(value) OVER (PARTITION BY column_name, plain"
+    " ORDER BY rows DESC, value COLLATE \"C\" ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS preferred,"
+    " rows, count(*) OVER (PARTITION BY column_name, plain) AS spellings FROM n")

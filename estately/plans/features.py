@@ -30,7 +30,7 @@ from estately.operators.quantiles import exact_quantiles
 from estately.operators.stats import cap_columns, fence_values, fences_from, fences_frame
 from estately.plans.cleaning import CLEAN_LISTINGS_SQL, clean_listing_rows, raw_listings
 from estately.schema import CATEGORICAL_INPUTS, LISTING_KEY, NUMERIC_INPUTS, TARGET
-from estately.session import job_dir
+from estately.session import is_complete, job_dir, mark_complete
 from estately.sources.tables import read_table
 
 SEED = 42
@@ -74,11 +74,15 @@ class FeatureStage:
         return PipelineModel(stages=[ListingCleaner(), self.imputer, filler, self.indexer, self.encoder,
                                      self.scaler, self.assembler])
 
-    def encoded(self) -> DataFrame:
-        """Every split row with its feature vector (``features``) and capped ``label``."""
+    def encoded(self, with_inputs: bool = False) -> DataFrame:
+        """Every split row with its feature vector (``features``) and capped ``label``.
+
+        ``with_inputs`` adds the seven imputed inputs as one column, ``inputs``.
+        """
         out = self.assembler.transform(self.scaler.transform(self.encoder.transform(
             self.indexer.transform(self.rows))))
-        return out.select(*self.key_cols, "split", "features", "label")
+        inputs = [F.struct(*CATEGORICAL_INPUTS, *NUMERIC_INPUTS).alias("inputs")] if with_inputs else []
+        return out.select(*self.key_cols, "split", "features", "label", *inputs)
 
     def release(self) -> None:
         for df in self.persisted:
@@ -87,18 +91,23 @@ class FeatureStage:
 
 def fit_feature_stage(priced_rows: DataFrame, key_cols: list[str] | None = None, seed: int = SEED,
                       test_fraction: float = TEST_FRACTION, cap_cols: list[str] | None = None,
-                      require_numeric: bool = True) -> FeatureStage:
+                      require_numeric: bool = True, is_split: bool = False) -> FeatureStage:
     """Fit the feature stage on clean priced rows.
 
     ``rows`` of the result hold the key, the imputed and filled inputs, the
     capped ``label`` and ``split``; it is persisted because the split, the
     vocabulary and the scaler each read it.
+
+    With ``is_split`` the rows bring their own ``split``, and nothing is learned from test
+    rows: medians and price fences too come from the train rows alone.
     """
     key_cols = key_cols or LISTING_KEY
     cap_cols = cap_cols or [TARGET]
-    needed = list(dict.fromkeys([*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, *cap_cols, TARGET]))
+    own_split = ["split"] if is_split else []
+    needed = list(dict.fromkeys([*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, *cap_cols, TARGET, *own_split]))
     priced_rows = priced_rows.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
-    found = exact_quantiles(priced_rows, list(dict.fromkeys([*NUMERIC_INPUTS, *cap_cols])), [0.25, 0.5, 0.75])
+    known = priced_rows.where(F.col("split") == "train") if is_split else priced_rows
+    found = exact_quantiles(known, list(dict.fromkeys([*NUMERIC_INPUTS, *cap_cols])), [0.25, 0.5, 0.75])
     imputer = MedianImputerModel(inputCols=NUMERIC_INPUTS, medians=[
         math.nan if found[c]["q"][0.5] is None else found[c]["q"][0.5] for c in NUMERIC_INPUTS])
     if require_numeric:
@@ -110,13 +119,15 @@ def fit_feature_stage(priced_rows: DataFrame, key_cols: list[str] | None = None,
     if "label" not in labelled.columns:
         labelled = labelled.withColumn("label", F.col(TARGET).cast("double"))
     prepared = CategoryFiller(inputCols=CATEGORICAL_INPUTS).transform(imputer.transform(labelled))
-    prepared = prepared.select(*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, "label")
+    prepared = prepared.select(*key_cols, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, "label", *own_split)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = split_rows(prepared, key_cols, test_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared if is_split else split_rows(prepared, key_cols, test_fraction, seed)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     priced_rows.unpersist()  # the split has read, and so kept, all prepared rows
     train = rows.where(F.col("split") == "train")
     indexer, encoder, vocab = fit_one_hot(train, CATEGORICAL_INPUTS)
-    prepared.unpersist()  # the vocabulary has read all split rows
+    if not is_split:
+        prepared.unpersist()  # the vocabulary has read all split rows
     scaler = PopulationScaler(inputCols=NUMERIC_INPUTS,
                               outputCols=[c + SCALED_SUFFIX for c in NUMERIC_INPUTS]).fit(train)
     assembler = VectorAssembler(
@@ -280,26 +291,44 @@ def read_feature_set(spark: SparkSession, path: str, split: str | None = None, a
     df = spark.read.parquet(path)
     if split is not None:
         df = df.where(F.col("split") == split)
-    cols = [c for c in df.columns if c not in ("split", "features", "label")]
+    cols = [c for c in df.columns if c not in ("split", "features", "label", "inputs")]
     features = vector_to_array("features").alias("features") if as_array else F.col("features")
     return df.select(*cols, "split", features, "label")
 
 
-def run_feature_stage(priced_rows: DataFrame, out_dir: str, key_cols: list[str] | None = None) -> FeatureStage:
+def run_feature_stage(priced_rows: DataFrame, out_dir: str, key_cols: list[str] | None = None,
+                      is_split: bool = False) -> FeatureStage:
     """Fit the stage, write the feature set by split and save the fitted feature model."""
-    stage = fit_feature_stage(priced_rows, key_cols)
-    write_feature_set(stage.encoded(), os.path.join(out_dir, "features"))
+    stage = fit_feature_stage(priced_rows, key_cols, is_split=is_split)
+    write_feature_set(stage.encoded(with_inputs=True), os.path.join(out_dir, "features"))
     stage.feature_model().write().overwrite().save(os.path.join(out_dir, "feature_model"))
     stage.n = stage.rows.count()
     return stage
 
 
+def rows_mark(rows: DataFrame) -> str:
+    """Names a set of rows by their number and content, in whatever order they come."""
+    content = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    found = rows.agg(F.count("*").alias("n"), F.coalesce(content, F.lit(0)).alias("content")).first()
+    return f"{found['n']}_{found['content']}"
+
+
+def listing_features(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the feature set and fitted state of the priced listings as they are now.
+
+    It is named by the raw rows, so jobs over the same rows share one set and changed rows get
+    one of their own. A set that was only written in part is written again.
+    """
+    out = artifact_dir(spark, tables_dir, "training/" + rows_mark(raw_listings(spark, tables_dir)))
+    if not is_complete(spark, out):
+        run_feature_stage(priced_listings(spark, tables_dir), out).release()
+        mark_complete(spark, out)
+    return out
+
+
 def prepare_feature_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the feature stage on the raw listing table and return the saved feature set."""
-    out = artifact_dir(spark, tables_dir, "listings")
-    stage = run_feature_stage(priced_listings(spark, tables_dir), out)
-    stage.release()
-    return read_feature_set(spark, os.path.join(out, "features"))
+    return read_feature_set(spark, os.path.join(listing_features(spark, tables_dir), "features"))
 
 
 def feature_set_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ JSON settings) and map onto MLlib estimators:
 - ``boosting``: squared loss from the mean label on, each round adding a tree
   fitted to the residuals times the learning rate (``MeanStartBoosting``).
 
-Fitted models and each candidate's metrics are saved as they finish, so a
-restarted run skips candidates that are already recorded.
+Candidates are fitted side by side, since most of a boosting round is waiting for short
+jobs. Fitted models and each candidate's metrics are saved as they finish, so a restarted
+run skips candidates that are already recorded.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (
     GBTRegressionModel, LinearRegression, LinearRegressionModel, RandomForestRegressionModel,
@@ -35,13 +38,15 @@ from pyspark.sql import types as T
 
 from estately.operators.boosting import MeanStartBoosting
 from estately.operators.metrics import regression_metrics
-from estately.plans.features import artifact_dir, priced_listings, read_feature_set, run_feature_stage
+from estately.plans.features import listing_features, read_feature_set
 from estately.schema import LISTING_KEY
 from estately.session import checkpoint_dir, is_complete, mark_complete
 from estately.sources.tables import read_table
 
 DEFAULT_FOREST_DEPTH = 10
+# Train rows in one partition; fewer for a forest, which works on all its trees at once.
 ROWS_PER_PARTITION = 200_000
+FOREST_ROWS_PER_PARTITION = 5_000
 
 # Tree settings for large inputs: cache each row's node id between levels (less
 # data sent per level on deep trees) and checkpoint that cache every 10
@@ -118,13 +123,14 @@ def _model_class(family: str):
             "boosting": GBTRegressionModel}[family]
 
 
-def _spread(df: DataFrame) -> DataFrame:
+def _spread(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Rows dealt and ordered by their key, in partitions whose number depends on the rows alone.
 
     Seeded tree fits draw their samples by partition, so they come out alike on every cluster.
+    A boosting round is a handful of short jobs, so a small table stays in one partition.
     """
     key = [c for c in df.columns if c != "features"]
-    partitions = max(8, -(-df.count() // ROWS_PER_PARTITION))
+    partitions = max(1, -(-df.count() // rows_per_partition))
     return df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -145,12 +151,19 @@ class TrainingStage:
         self.resume = resume
         self._models: dict[int, object] = {}
         self._metrics: dict[int, dict] = {}
-        path = os.path.join(feature_dir, "features")
-        self.train = _spread(read_feature_set(spark, path, "train", as_array=False)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        self.test = _spread(read_feature_set(spark, path, "test", as_array=False)).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self._kept: dict[int, DataFrame] = {}
+        self._keeping = Lock()
         self.feature_dir = feature_dir
+        self.train, self.test = (
+            read_feature_set(spark, os.path.join(feature_dir, "features"), part, as_array=False) for part in ("train", "test"))
+
+    def _train_rows(self, family: str) -> DataFrame:
+        """The train rows, dealt out as the family needs them and kept until ``release``."""
+        size = FOREST_ROWS_PER_PARTITION if family == "forest" else ROWS_PER_PARTITION
+        with self._keeping:
+            if size not in self._kept:
+                self._kept[size] = _spread(self.train, size).persist(StorageLevel.MEMORY_AND_DISK)
+            return self._kept[size]
 
     def _model_path(self, c: dict) -> str:
         return os.path.join(self.out_dir, "models", _candidate_key(c))
@@ -176,7 +189,7 @@ class TrainingStage:
             model = _model_class(c["family"]).load(path)
         else:
             checkpoint_dir(self.spark)
-            model = estimator_for(c, tree_memory_mb(self.spark)).fit(self.train)
+            model = estimator_for(c, tree_memory_mb(self.spark)).fit(self._train_rows(c["family"]))
             model.write().overwrite().save(path)
             mark_complete(self.spark, path)
         self._models[c["position"]] = model
@@ -201,9 +214,17 @@ class TrainingStage:
         self._metrics[c["position"]] = found
         return found
 
+    def all_metrics(self) -> list[dict]:
+        """Test metrics of every candidate, in their order; the missing ones are fitted side by side."""
+        with ThreadPoolExecutor(max(1, len(self.candidates))) as pool:
+            found = [pool.submit(inheritable_thread_target(self.spark)(self.metrics), c) for c in self.candidates]
+            metrics = [f.result() for f in found]
+        self.release()
+        return metrics
+
     def leaderboard(self) -> DataFrame:
         """One row per candidate with its test metrics; exactly one ``is_best``."""
-        found = [self.metrics(c) for c in self.candidates]
+        found = self.all_metrics()
         best = select_best(found)
         rows = [(m["position"], m["model_name"], m["params"], m["n_test"], m["mae"], m["rmse"], m["r2"],
                  m["position"] == best["position"]) for m in found]
@@ -211,8 +232,7 @@ class TrainingStage:
 
     def save_best(self) -> PipelineModel:
         """Save the winner alone and chained after the fitted feature stages."""
-        found = [self.metrics(c) for c in self.candidates]
-        best = select_best(found)
+        best = select_best(self.all_metrics())
         cand = next(c for c in self.candidates if c["position"] == best["position"])
         model = self.model(cand)
         model.write().overwrite().save(os.path.join(self.out_dir, "best_model"))
@@ -223,8 +243,11 @@ class TrainingStage:
         return full
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        """Free the train rows kept for fitting."""
+        with self._keeping:
+            for rows in self._kept.values():
+                rows.unpersist()
+            self._kept.clear()
 
 
 def select_best(metrics: list[dict]) -> dict:
@@ -235,17 +258,11 @@ def select_best(metrics: list[dict]) -> dict:
 def listing_training(spark: SparkSession, tables_dir: str) -> TrainingStage:
     """The training stage over the priced listings as they are now.
 
-    Features, models and metrics are kept in a folder named by a fingerprint of the rows, so
-    a restart on the same rows goes on where it stopped and changed rows start afresh.
+    Models and metrics are kept beside the feature set, which is named by its rows, so a
+    restart on the same rows goes on where it stopped and changed rows start afresh.
     """
-    rows = priced_listings(spark, tables_dir)
-    found = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("total")).first()
-    feature_dir = artifact_dir(spark, tables_dir, f"training/{found['n']}_{found['total']}")
-    if not is_complete(spark, feature_dir):
-        run_feature_stage(rows, feature_dir).release()
-        mark_complete(spark, feature_dir)
-    return TrainingStage(spark, feature_dir, os.path.join(feature_dir, "training"),
-                         candidate_rows(spark, tables_dir))
+    feature_dir = listing_features(spark, tables_dir)
+    return TrainingStage(spark, feature_dir, os.path.join(feature_dir, "training"), candidate_rows(spark, tables_dir))
 
 
 def _candidate(stage: TrainingStage, position: int) -> dict:
@@ -255,6 +272,7 @@ def _candidate(stage: TrainingStage, position: int) -> dict:
 def _test_predictions(spark: SparkSession, tables_dir: str, position: int) -> DataFrame:
     stage = listing_training(spark, tables_dir)
     model = stage.model(_candidate(stage, position))
+    stage.release()
     return model.transform(stage.test).select(*LISTING_KEY, "label", "prediction")
 
 
@@ -270,6 +288,7 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stage = listing_training(spark, tables_dir)
     model = stage.model(_candidate(stage, 2))
+    stage.release()
     stated = F.col("prediction").alias("prediction", metadata={"max_depth": model.getMaxDepth()})
     return model.transform(stage.test).select(*LISTING_KEY, "label", stated)
 
@@ -288,6 +307,7 @@ def predict_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The least-squares model applied to every encoded row, train and test."""
     stage = listing_training(spark, tables_dir)
     model = stage.model(_candidate(stage, 1))
+    stage.release()
     rows = stage.train.unionByName(stage.test)
     return model.transform(rows).select(*LISTING_KEY, "split", "prediction")
 
@@ -318,9 +338,13 @@ def train_and_select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board.select("position", "model_name", "params", "mae", "rmse", "r2", "is_best")
 
 
-def scoring_pipeline(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The saved full pipeline of the best model, trained when not yet saved."""
-    stage = listing_training(spark, tables_dir)
-    if not is_complete(spark, stage.pipeline_mark()):
+def best_pipeline(stage: TrainingStage) -> PipelineModel:
+    """The saved full pipeline of the stage's best model, trained when not yet saved."""
+    if not is_complete(stage.spark, stage.pipeline_mark()):
         stage.save_best()
     return PipelineModel.load(stage.pipeline_path())
+
+
+def scoring_pipeline(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The saved pipeline that prices listings, trained on the priced listings as they are now."""
+    return best_pipeline(listing_training(spark, tables_dir))

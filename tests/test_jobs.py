@@ -176,18 +176,17 @@ def test_retrain_from_pages_writes_everything(spark, odd_dir, tmp_path):
 
 def test_training_follows_its_input(spark, small_dir, tmp_path):
     """Grown tables get their own features and models; settings that change are fitted again."""
-    import shutil
-
     from estately.plans.training import _candidate_key, fit_linear
 
-    tables = tmp_path / "tables"
-    shutil.copytree(small_dir, tables)
-    before = fit_linear(spark, str(tables)).count()
-    raw = spark.read.parquet(str(tables / "raw_listings.parquet"))
-    grown = raw.unionByName(raw.withColumn("listing_id", raw.listing_id + 10_000_000))
-    grown.write.parquet(str(tmp_path / "grown"))
-    os.replace(tables / "raw_listings.parquet", tmp_path / "old.parquet")
-    os.replace(tmp_path / "grown", tables / "raw_listings.parquet")
-    assert fit_linear(spark, str(tables)).count() > 1.9 * before
+    before = fit_linear(spark, small_dir).count()
+    for name in os.listdir(small_dir):
+        if name.endswith(".parquet") and name != "raw_listings.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    raw = spark.read.parquet(os.path.join(small_dir, "raw_listings.parquet"))
+    table = str(tmp_path / "raw_listings.parquet")
+    raw.write.parquet(table)
+    assert fit_linear(spark, str(tmp_path)).count() == before
+    raw.withColumn("listing_id", raw.listing_id + 10_000_000).write.mode("append").parquet(table)
+    assert fit_linear(spark, str(tmp_path)).count() > 1.9 * before
     changed = {**QUICK_CANDIDATES[0], "params": "{}"}
     assert _candidate_key(changed) != _candidate_key(QUICK_CANDIDATES[0])

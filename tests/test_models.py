@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -15,18 +14,6 @@ from estately.operators.boosting import MeanStartBoosting
 from estately.plans import crawl, features, incremental, retrain, scoring, training
 
 
-@pytest.fixture(scope="module")
-def least_squares_dir(small_dir, tmp_path_factory):
-    """The small tables with least squares as the only candidate, so that training is quick."""
-    tables = tmp_path_factory.mktemp("tables")
-    for name in os.listdir(small_dir):
-        if name.endswith(".parquet") and name != "model_candidates.parquet":
-            os.symlink(os.path.join(small_dir, name), tables / name)
-    candidates = pq.read_table(os.path.join(small_dir, "model_candidates.parquet"))
-    pq.write_table(candidates.filter(pc.equal(candidates["position"], 1)), tables / "model_candidates.parquet")
-    return str(tables)
-
-
 def test_boosting_starts_from_the_mean(spark, tmp_path):
     rows = [(float(x), float(y), 3.0 * x - y * y) for x in range(8) for y in range(5)]
     data = spark.createDataFrame(rows, "x double, y double, label double")
