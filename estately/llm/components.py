@@ -24,7 +24,8 @@ def connected_components(spark: SparkSession, links: DataFrame, left: str, right
 
     Large-star and small-star steps alternate until nothing changes. Each turns a node's
     links towards its smallest neighbour, so the number of links never grows and no task
-    or driver holds a component. Nulls and self-links connect nothing.
+    or driver holds a component. Both sides of a join are saved before it, so that Spark can
+    split the links of a node that has very many. Nulls and self-links connect nothing.
     Returns ``node`` and ``component`` for every node with a link to another node.
     """
     edges = saved(spark, links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
@@ -32,10 +33,10 @@ def connected_components(spark: SparkSession, links: DataFrame, left: str, right
     before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = (both.where(F.col("b") > F.col("a")).join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = saved(spark, both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
+        large = saved(spark, both.where(F.col("b") > F.col("a")).join(least, "a")
+                      .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        least = saved(spark, large.groupBy("a").agg(F.min("b").alias("m")))
         small = (large.join(least, "a")
                  .select(F.explode(F.array(F.struct(F.col("a").alias("a"), F.col("m").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))

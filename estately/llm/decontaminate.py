@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from estately.llm.arrays import text_bytes, whole_row_chunks, word_hashes
 from estately.sources.tables import read_table
 
-#: Five words count in every mask. At one replaced word in five, wherever the replaced words
-#: lie, at least one mask fits between them.
+#: Five words count in every mask, and four in those for items of up to SHORT_WORDS words. At one
+#: replaced word in five, wherever the replaced words lie, at least one mask fits between them.
 MASKS = ("11111", "111101", "110111", "1101101", "10110011")
+SHORT_WORDS = 10
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
 #: Words over which texts must agree (an item with fewer: all of them), and how many per cent.
 STRETCH = 20
 PERCENT = 80
-#: Benchmark bytes that are looked up in one pass over the documents.
-BLOCK_BYTES = 64 << 20
+#: Benchmark bytes that are looked up in one pass over the documents; their index takes some 15 times as much.
+BLOCK_BYTES = 8 << 20
+#: Words laid over each other at a time.
+COMPARED_WORDS = 1 << 20
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = np.uint64(42)
 
@@ -42,6 +46,21 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
+def _cuts(sizes: np.ndarray, total: int) -> list[int]:
+    """Where to part a list so that the sizes in each part add up to about ``total``."""
+    ends = np.cumsum(sizes)
+    return [0, *np.searchsorted(ends, np.arange(total, ends[-1] if len(ends) else 0, total)).tolist(), len(sizes)]
+
+
+def _masks(sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """The masks in use and, for each, the items that it is for: one with under five words is looked up whole."""
+    long, short = sizes > SHORT_WORDS, (sizes > 4) & (sizes <= SHORT_WORDS)
+    wanted = {**dict.fromkeys(MASKS, long), **dict.fromkeys(SHORT_MASKS, short)}
+    for n in range(1, 5):
+        wanted["1" * n] = wanted.get("1" * n, False) | (sizes == n)
+    return {mask: items for mask, items in wanted.items() if items.any()}
+
+
 class ItemIndex:
     """Seeds of a block of benchmark items, sorted by hash."""
 
@@ -50,9 +69,12 @@ class ItemIndex:
         self.words, self.bounds = word_hashes(data, offsets)
         item = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for mask in MASKS:
+        wanted = _masks(np.diff(self.bounds))
+        self.masks = list(wanted)
+        for mask, items in wanted.items():
             found = _seeds(self.words, mask)
-            inside = np.flatnonzero(item[:len(found)] == item[len(mask) - 1:len(mask) - 1 + len(found)])
+            first = item[:len(found)]
+            inside = np.flatnonzero((first == item[len(mask) - 1:len(mask) - 1 + len(found)]) & items[first])
             keys.append(found[inside])
             places.append(inside)
         keys, places = np.concatenate(keys), np.concatenate(places)
@@ -63,13 +85,12 @@ class ItemIndex:
 
     def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in ``words`` and in the items' words that have a seed in common."""
-        for mask in MASKS:
+        for mask in self.masks:
             found = _seeds(words, mask)
             at = np.flatnonzero(self.seen[(found >> _SHIFT).astype(np.int64)])
             first = np.searchsorted(self.keys, found[at], side="left")
             count = np.searchsorted(self.keys, found[at], side="right") - first
-            ends = np.cumsum(count)
-            slices = [0, *np.searchsorted(ends, np.arange(1 << 20, ends[-1] if len(ends) else 0, 1 << 20)), len(at)]
+            slices = _cuts(count, 1 << 20)
             for a, b in zip(slices[:-1], slices[1:]):
                 n = count[a:b]
                 nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -87,10 +108,11 @@ class ItemIndex:
         laid = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
         row, item, start = laid.T
         best = np.zeros(len(laid), dtype=np.int64)
-        for a in range(0, len(laid), 50_000):
-            part = slice(a, a + 50_000)
-            best[part] = self._agreement(words, bounds, row[part], item[part], start[part])
         size = np.diff(self.bounds)[item]
+        slices = _cuts(size, COMPARED_WORDS)
+        for a, b in zip(slices[:-1], slices[1:]):
+            if a < b:
+                best[a:b] = self._agreement(words, bounds, row[a:b], item[a:b], start[a:b])
         enough = 100 * best >= PERCENT * np.minimum(size, STRETCH)
         row, item, start, best = row[enough], item[enough], start[enough], best[enough]
         order = np.lexsort((start, -best, item, row))
@@ -120,8 +142,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
 
     An item is found where at least PERCENT per cent of its words over a stretch of STRETCH
     words, or of the whole item if it is shorter, stand in the document at the same distances.
-    A-Z count as lower case; words are parted by ASCII white space. Items with fewer than five
-    words are too short to tell and are never found, nor are null or blank ones; items with
+    A-Z count as lower case; words are parted by ASCII white space. An item with fewer than five
+    words is found where all of them stand. Null and blank items are never found; items with
     equal text are one, with the smallest id.
 
     Returns one row per document row and item found: ``id_col``, ``item_id``, ``first_word``

@@ -16,6 +16,11 @@ SHINGLE_WORDS = 5
 SCALE = 8
 
 
+def _limit(scale: int) -> int:
+    """Hashes below this one are the lowest ``1/scale`` of all."""
+    return min(-(1 << 63) + (1 << 64) // scale, (1 << 63) - 1)
+
+
 def fingerprint(text: Column | str, words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """Sorted distinct 64-bit hashes, the lowest ``1/scale`` of all that the text's shingles have.
 
@@ -25,7 +30,7 @@ def fingerprint(text: Column | str, words: int = SHINGLE_WORDS, scale: int = SCA
     """
     text = F.col(text) if isinstance(text, str) else text
     split = F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[\x09-\x0D\x20]+"), lambda w: w != "")
-    below = F.lit(-(1 << 63) + (1 << 64) // scale)
+    below = F.lit(_limit(scale))
 
     def sketch(w: Column) -> Column:
         count = F.greatest(F.size(w) - words + 1, F.lit(1))
@@ -49,9 +54,13 @@ def _lowest(hashes: Column, below: Column) -> Column:
     return _with(hashes, choose)
 
 
-def merged(left: Column | str, right: Column | str) -> Column:
-    """The fingerprint of two texts' shingles together."""
-    return F.sort_array(F.array_union(left, right))
+def merged(left: Column | str, right: Column | str, scale: int = SCALE) -> Column:
+    """The fingerprint of two texts' shingles together, from fingerprints of the same scale.
+
+    The one hash of a short text that was kept for want of a low one goes if the other text has any.
+    """
+    both = F.array_union(left, right)
+    return F.when(F.size(both) == 0, both).otherwise(_lowest(both, F.lit(_limit(scale))))
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:

@@ -4,8 +4,8 @@ Markup is stripped so that every block of a page is one line and every part that
 reading matter (menus, adverts, forms and the like) leaves blank lines: one between blocks of
 the same parent, which it only interrupts, and more between other parts. The lengths of text
 in a window sliding over the lines surge where the article begins and dive where it ends;
-the text between those points is kept. A page that marks its article needs no such guess:
-all reading matter of the marked element is kept.
+the text between those points is kept. Where a page marks its article, lines outside it have
+no length and parts skipped inside it leave no gap, so the text surges and dives with the mark.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ WINDOW = 3
 #: at least this share of the fullest one.
 PEAK_SHARE = 0.25
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
-_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# Outside quotes no tag holds another "<", so a tag that never ends is given up where the next one begins.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|<[!?/][^<>]*+>""", re.S)
+_ATTRIBUTE = re.compile(r"""(?<![a-zA-Z-])([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 #: Elements whose content is never text of the page, or never its article.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 ASIDE = {"nav", "footer", "header", "aside", "form", "menu", "dialog", "button", "select", "svg", "head", "object"}
@@ -136,7 +137,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     at = 0
 
     def end_line() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         parts.clear()
         if text:
             blocks.append((text, outermost if articles else 0, parents[-1][1]))
@@ -168,7 +169,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     while True:
         token = _TOKEN.search(page, at)
         if not leaving:
-            parts.append(page[at:token.start() if token else len(page)])
+            parts.append(html.unescape(page[at:token.start() if token else len(page)]))
         if token is None:
             break
         at = token.end()
@@ -237,8 +238,10 @@ def main_text(page: str | None) -> str:
             marked[article] = marked.get(article, 0) + len(text)
     if marked:
         longest = max(marked, key=marked.get)
-        return " ".join(text for text, article in lines if article == longest)
-    sizes = [len(text) for text, _ in lines]
+        lines = [(text, article) for text, article in lines if text]
+        sizes = [len(text) if article == longest else 0 for text, article in lines]
+    else:
+        sizes = [len(text) for text, _ in lines]
     regions: list[tuple[int, int, int]] = []  # first line, end, most text in a window
     begin, peak = None, 0
     for i in range(len(lines) + 1):
@@ -253,7 +256,8 @@ def main_text(page: str | None) -> str:
         return ""
     highest = max(r[2] for r in regions)
     kept = [r for r in regions if r[2] >= PEAK_SHARE * highest]
-    return " ".join(text for text, _ in lines[kept[0][0]:kept[-1][1]] if text)
+    first, end = kept[0][0], kept[-1][1]
+    return " ".join(text for (text, _), size in zip(lines[first:end], sizes[first:end]) if size)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

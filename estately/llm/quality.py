@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estately.llm.columns import with_made_column
 from estately.sources.tables import read_table
 
-#: Labelled texts per label that a model is fitted on, and the most bytes taken of each.
+#: Labelled texts per label that a model is fitted on, and about how many bytes a long one adds to it.
 SAMPLE_TEXTS = 4_000
 SAMPLE_BYTES = 16_384
 SEGMENT_BYTES = 1_024
@@ -43,6 +43,14 @@ def _segments(text: bytes) -> list[bytes]:
     return [text[a:a + SEGMENT_BYTES] for a in range(0, len(text), SEGMENT_BYTES)]
 
 
+def _spread_bytes(text: Column) -> Column:
+    """A long text's share of the sample: segments spread evenly from its beginning to its end."""
+    pieces = SAMPLE_BYTES // SEGMENT_BYTES
+    last = F.octet_length(text) - SEGMENT_BYTES
+    spread = F.concat(*(text.substr(F.floor(last * i / (pieces - 1)).cast("int") + 1, F.lit(SEGMENT_BYTES)) for i in range(pieces)))
+    return F.when(F.octet_length(text) > SAMPLE_BYTES, spread).otherwise(text)
+
+
 def _savings(dictionaries: tuple[bytes, bytes], texts: Iterable[bytes]) -> np.ndarray:
     """Per text, the bytes that the dictionary of label 1 saves over that of label 0, per byte."""
     packers = []
@@ -75,7 +83,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Fit on at most SAMPLE_TEXTS labelled texts per label, chosen by a hash of their id.
 
     Half of the sample builds the dictionaries and the other half calibrates them, weighted
-    to the labels' true shares. Labels other than 0 and 1 are ignored. With examples of one
+    to the labels' true shares. Of a long text, segments from all over it are taken. Labels other than 0 and 1 are ignored. With examples of one
     label only, or too few for a dictionary, the model answers with that label's share.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -91,7 +99,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     rows = (texts.where("octet_length(text) > 0").join(F.broadcast(chosen), "id")  # bounded by SAMPLE_TEXTS
-            .select("id", "label", F.substring("text", 1, SAMPLE_BYTES).alias("text")).collect())
+            .select("id", "label", _spread_bytes(F.col("text")).alias("text")).collect())
     rows.sort(key=lambda r: (r["id"], bytes(r["text"])))
     dictionaries = []
     for label in (0, 1):

@@ -73,9 +73,10 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     found = saved(spark, found.withColumn("key", F.xxhash64("id", "text_hash")))
 
     spans = found.where(F.size("spans") > 0).dropDuplicates(["key"]).select("key", "owner", F.explode("spans").alias("s"))
-    owners = (spans.select(F.col("s.value").alias("value"), "owner", "key").distinct()
-              .groupBy("value", "owner").agg(F.count("*").alias("n"))
-              .groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_documents")))
+    # saved, so that Spark can split the join below where a value is copied very often
+    owners = saved(spark, spans.select(F.col("s.value").alias("value"), "owner", "key").distinct()
+                   .groupBy("value", "owner").agg(F.count("*").alias("n"))
+                   .groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_documents")))
     live = F.col("n_owners") < EXAMPLE_OWNERS
     opaque = F.col("s.rank") == KINDS.index("opaque")
     judged = (spans.select("key", "s", F.col("s.value").alias("value")).join(owners, "value").where(live | ~opaque)

@@ -3,6 +3,7 @@ turns here are made up for the tests."""
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -115,10 +116,37 @@ def test_leaks_tolerate_replaced_words(spark):
     rows = [(1, prose(7, 50) + " " + item + " " + prose(8, 20)), (2, " ".join(changed)), (3, prose(9, 80)), (4, "too short")]
     items = spark.createDataFrame([(70, item), (71, item), (72, None), (73, "too short")], "item_id long, text string")
     got = find_leaks(spark, table(spark, rows), items).collect()
-    assert sorted((r.doc_id, r.item_id, r.first_word) for r in got) == [(1, 70, 50), (2, 70, 0)]
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in got) == [(1, 70, 50), (2, 70, 0), (4, 73, 0)]
     assert find_leaks(spark, table(spark, rows), items.where("false")).count() == 0
 
 
+def test_items_of_every_length(spark):
+    """Items of 1 to 24 words with as many words replaced as allowed, and one more, against laying them over each text."""
+    rng = random.Random(12)
+    items = [(n, prose(300 + n, n)) for n in range(1, 25)]
+    texts = []
+    for n, item in items:
+        for extra in (0, 1):
+            for _ in range(4):
+                words = item.split()
+                for at in rng.sample(range(n), min(n, n - -(-8 * min(n, 20) // 10) + extra)):
+                    words[at] = "other"
+                texts.append(" ".join([prose(rng.randrange(10**6), 9), *words, prose(rng.randrange(10**6), 9)]))
+    want = set()
+    for d, text in enumerate(texts):
+        words = text.lower().split()
+        for n, item in items:
+            mine, reach = item.lower().split(), min(n, 20)
+            for start in range(1 - n, len(words)):
+                same = [0 <= start + k < len(words) and words[start + k] == mine[k] for k in range(n)]
+                if any(10 * sum(same[k:k + reach]) >= 8 * reach for k in range(n - reach + 1)):
+                    want.add((d, n))
+    found = find_leaks(spark, table(spark, list(enumerate(texts))), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    # an item may also lie partly outside a text, where not every mask fits
+    assert got <= want and {(d, n) for d, n in want if n == d // 8 + 1} <= got
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "AKIA" + "Z9" * 8
     rows = [(1, f"é token=token:abcdefghijkl {key} password = 'Hunter2hunter2'"), (2, "deadbeef" * 2 + " passwd:short")]
@@ -139,6 +167,16 @@ def test_fingerprints(spark):
     assert rows[1].near == rows[2].near == 1
 
 
+def test_merged_fingerprints_are_of_all_shingles(spark):
+    rows = [(prose(i, 4 + i * 3), prose(100 + i, 5 + i % 7)) for i in range(40)] + [("", "a b"), (None, "")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = df.select(fingerprints.merged(fingerprints.fingerprint("a"), fingerprints.fingerprint("b")).alias("both"),
+                   fingerprints.fingerprint("a", scale=1).alias("a"), fingerprints.fingerprint("b", scale=1).alias("b"))
+    for r in df.collect():  # at scale 1 every hash is kept
+        every = sorted({*r.a, *r.b})
+        assert r.both == ([h for h in every if h < fingerprints._limit(fingerprints.SCALE)] or every[:1])
+
+
 def test_bpe_matches_known_merges_and_round_trips(spark):
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259, b"aaaa": 260}
     assert byte_bpe.merge(b"abcaaaaa", ranks) == [258, 260, 97]
@@ -184,6 +222,14 @@ def test_unmarked_article_goes_on_after_skipped_parts():
     assert main_text(f"<div><p>{long}</p></div>{ad}<div><p>Short.</p></div>{ad}<div><p>{long}</p></div>") == f"{long} Short. {long}"
 
 
+def test_malformed_tags_and_split_references():
+    assert main_text("<article>a &<b>lt;</b> b &lt;i&gt; &amp;amp;</article>") == "a &lt; b <i> &amp;"
+    for piece in ("<a ", "<!x ", "<a '", '<a b="', "</p ", "&lt", "<p a" + "b" * 40):
+        begin = time.process_time()
+        main_text("<p>text</p>" + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - begin < 10, piece  # with work that grows with the square it is hours
+
+
 def test_names_of_elements_around_the_article():
     long, rest = prose(21, 60), "<div class=sidebar>Links</div><div id=comments><p>nice</div>"
     for inner in (f"<article>{long}</article>", f"<main>{long}</main>", f"<p>{long}</p>"):
