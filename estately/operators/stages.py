@@ -140,6 +140,10 @@ class PopulationScalerModel(Model, _ScalerParams, DefaultParamsReadable, Default
         return df.withColumns(out)
 
 
+#: Categories of all columns together that a model may learn; each one is a slot of the feature vector.
+MOST_CATEGORIES = 100_000
+
+
 def category_counts(train: DataFrame, cols: list[str]) -> DataFrame:
     """Train-row frequency of every category of every column, from one aggregation."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("category"))
@@ -154,13 +158,18 @@ def fit_one_hot(train: DataFrame, cols: list[str], index_suffix: str = "_index",
 
     The vocabulary is found with one distributed aggregation and sorted in
     Spark (binary string order, which is code-point order); only the distinct
-    categories reach the driver. Unseen values map to the extra index that the
+    categories reach the driver, and more than ``MOST_CATEGORIES`` are an error that
+    names the largest column. Unseen values map to the extra index that the
     encoder drops, so they encode as all zeros. One indexer per column, since
     a multi-column indexer built from label arrays of unequal length pads them
     with NULL labels.
     """
     counts = category_counts(train, cols).where(F.col("category").isNotNull())
-    found = counts.select("column_name", "category").orderBy("column_name", "category").collect()
+    found = counts.select("column_name", "category").orderBy("column_name", "category").limit(MOST_CATEGORIES + 1).collect()
+    if len(found) > MOST_CATEGORIES:
+        largest = counts.groupBy("column_name").count().orderBy(F.col("count").desc()).first()
+        raise ValueError(f"column {largest['column_name']} has {largest['count']} categories; "
+                         f"{MOST_CATEGORIES} of all columns together can be encoded")
     vocab = {c: [] for c in cols}
     for r in found:
         vocab[r["column_name"]].append(r["category"])

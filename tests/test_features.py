@@ -241,3 +241,14 @@ def test_approximate_median_is_near_the_middle(spark, small_dir):
         slack = 1 + 1e-4 * len(known)
         assert sum(v < fill for v in known) <= len(known) / 2 + slack
         assert sum(v <= fill for v in known) >= len(known) / 2 - slack
+
+
+def test_too_many_categories_are_refused(spark, monkeypatch):
+    from estately.operators import stages
+
+    monkeypatch.setattr(stages, "MOST_CATEGORIES", 12)
+    rows = spark.createDataFrame([(f"a{i}", f"b{i % 2}") for i in range(10)], "wide string, narrow string")
+    assert {c: len(v) for c, v in stages.fit_one_hot(rows, ["wide", "narrow"])[2].items()} == {"wide": 10, "narrow": 2}
+    monkeypatch.setattr(stages, "MOST_CATEGORIES", 11)
+    with pytest.raises(ValueError, match="wide has 10 categories"):
+        stages.fit_one_hot(rows, ["wide", "narrow"])
