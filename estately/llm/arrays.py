@@ -120,7 +120,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.nd
     place = np.arange(n)
     short = np.repeat(counts < k, counts)
     for j in range(k):
-        reach = n - j
+        reach = max(n - j, 0)  # all rows together may have fewer than k words
         part = words[j:] * _POSITION_FACTORS[j]
         if j and short.any():
             part[place[:reach] + j >= last[:reach]] = 0
