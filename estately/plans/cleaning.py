@@ -7,14 +7,14 @@ Python, and Catalyst prunes the columns a report does not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estately.functions.cleaning import (
     NULL_TOKENS, WHITESPACE, clean_fields, cleaned_field, first_number, first_word, first_year,
     floor_level, location_name, null_token, price_digits, strip_whitespace, with_null_tokens,
 )
-from estately.schema import CATEGORICAL_INPUTS, RAW_FIELDS
+from estately.schema import CATEGORICAL_INPUTS, NUMBER_FIELDS, RAW_FIELDS
 from estately.sources.tables import read_table
 
 RAW_COLUMNS = ["listing_id", "run_id", "scraped_at", *RAW_FIELDS]
@@ -79,6 +79,11 @@ def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spellings(clean_listings(spark, tables_dir), CATEGORICAL_INPUTS)
 
 
+def plain_spelling(value: Column | str) -> Column:
+    """What all spellings of one category have in common: lower case, single spaces, none around."""
+    return F.lower(F.regexp_replace(strip_whitespace(value), f"{WHITESPACE}+", " "))
+
+
 def spellings(clean: DataFrame, cols: list[str]) -> DataFrame:
     """Every value of each column with its rows, its category's most frequent spelling and number of spellings.
 
@@ -88,8 +93,7 @@ def spellings(clean: DataFrame, cols: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
     values = (clean.select(F.inline(pairs)).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
-    plain = F.lower(F.regexp_replace(strip_whitespace("value"), f"{WHITESPACE}+", " "))
-    values = values.withColumn("plain", plain)
+    values = values.withColumn("plain", plain_spelling("value"))
     categories = values.groupBy("column_name", "plain").agg(
         F.min(F.struct(-F.col("rows"), "value"))["value"].alias("preferred"), F.count(F.lit(1)).alias("spellings"))
     return values.join(categories, ["column_name", "plain"]).select("column_name", "value", "preferred", "rows", "spellings")
@@ -121,6 +125,25 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning_report_of(read_table(spark, tables_dir, "raw_listings"))
 
 
+def number_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How adverts write their numbers, and what cleaning makes of each format."""
+    return formats_of(raw_listings(spark, tables_dir), NUMBER_FIELDS)
+
+
+def formats_of(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """Per field and format: its values, those that cleaning can't read, the range it reads, and an example.
+
+    A format is the raw text with a 9 for every run of digits, so ``125 000 €`` is ``9 9 €``. A wide
+    range or a value far off shows a format that is read, but wrongly.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("column_name"), null_token(f).alias("raw"), cleaned_field(f).alias("clean"))
+                       for f in fields])
+    present = raw.select(F.inline(values)).where(F.col("raw").isNotNull())
+    return present.groupBy("column_name", F.regexp_replace("raw", "[0-9]+", "9").alias("format")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("clean").isNull(), True)).alias("unread"),
+        F.min("clean").alias("min_value"), F.max("clean").alias("max_value"), F.min("raw").alias("example"))
+
+
 def dedupe_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """One row per distinct row (NULL equal to NULL) with its number of copies.
 
@@ -219,3 +242,10 @@ CATEGORY_SPELLINGS_SQL = (
     " SELECT column_name, value, first_value(value) OVER (PARTITION BY column_name, plain"
     " ORDER BY rows DESC, value COLLATE \"C\" ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS preferred,"
     " rows, count(*) OVER (PARTITION BY column_name, plain) AS spellings FROM n")
+
+NUMBER_FORMATS_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS column_name, {_sql_token(f)} AS raw, {sql_clean_expr(f)} AS clean FROM raw_listings" for f in NUMBER_FIELDS)
+    + ") SELECT column_name, regexp_replace(raw, '[0-9]+', '9', 'g') AS format, count(*) AS rows,"
+    " count(*) - count(clean) AS unread, min(clean) AS min_value, max(clean) AS max_value, min(raw) AS example"
+    " FROM v WHERE raw IS NOT NULL GROUP BY ALL")

@@ -168,11 +168,11 @@ STALE_LISTINGS_SQL = (
     " WHERE run_id = (SELECT run_id FROM r WHERE k = 2)"
     " AND listing_id NOT IN (SELECT listing_id FROM raw_listings WHERE run_id = (SELECT run_id FROM r WHERE k = 1))")
 
-_CRAWLS_SQL = ("n AS (SELECT run_id, row_number() OVER (ORDER BY started_at, run_id) AS crawl"
+CRAWLS_SQL = ("n AS (SELECT run_id, row_number() OVER (ORDER BY started_at, run_id) AS crawl"
                " FROM crawl_runs WHERE status = 'succeeded')")
 
 TIME_ON_MARKET_SQL = (
-    _SIGHTINGS_SQL + ", " + _CRAWLS_SQL
+    _SIGHTINGS_SQL + ", " + CRAWLS_SQL
     + ", d AS (SELECT listing_id, max(crawl) - min(crawl) + 1 AS duration,"
     " max(crawl) < (SELECT max(crawl) FROM n) AS has_ended,"
     " coalesce(arg_max_null(property_type, crawl), 'Unknown') AS property_type"
@@ -183,7 +183,7 @@ TIME_ON_MARKET_SQL = (
     " product(1 - ended / at_risk) OVER (PARTITION BY property_type ORDER BY duration) AS surviving FROM r")
 
 ASKING_PRICE_INDEX_SQL = (
-    _SIGHTINGS_SQL + ", " + _CRAWLS_SQL
+    _SIGHTINGS_SQL + ", " + CRAWLS_SQL
     + ", p AS (SELECT listing_id, crawl, price FROM s JOIN n USING (run_id) WHERE price > 0),"
     " m AS (SELECT new.crawl, count(*) AS matched, exp(avg(ln(new.price / old.price))) AS change"
     " FROM p new JOIN p old ON new.listing_id = old.listing_id AND new.crawl = old.crawl + 1 GROUP BY new.crawl),"
