@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from estately.functions.urls import comparable_url, host_allowed, url_host
 from estately.operators.graph import cycle_lengths, reach
+from estately.sources import html_cards
 from estately.sources.html_cards import parse_page
 
 # Markup below is made up for the tests, following the two card layouts.
@@ -171,3 +172,16 @@ def test_odd_links_and_sections_keep_the_cards():
     for odd in ('<a rel="next" href="http://[bad">next</a>', "<![foo bar]>"):
         link, cards = parse_page(card + odd + card, "http://site.example/")
         assert link is None and len(cards) == 2
+
+
+def test_pages_are_parsed_as_they_come():
+    """A worker holds one page at a time, however many follow."""
+    read = []
+
+    def rows():
+        for page_id in range(3):
+            read.append(page_id)
+            yield page_id, "http://a.example/1", '<a rel="next" href="/2">next</a>'
+
+    assert next(html_cards._parse_rows(rows())) == (0, "http://a.example/1", "http://a.example/2", [])
+    assert read == [0]
