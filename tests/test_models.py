@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from estately.operators.boosting import MeanStartBoosting
+from estately.operators.boosting import BootstrapForest, MeanStartBoosting
 from estately.plans import crawl, features, incremental, retrain, scoring, training
 
 
@@ -36,6 +37,33 @@ def test_boosting_starts_from_the_mean(spark, tmp_path):
     assert [r["prediction"] for r in again] == [r["prediction"] for r in scored]
 
 
+def test_boosting_takes_one_job_a_level(spark):
+    rows = [(float(x), float(y), 3.0 * x - y * y) for x in range(8) for y in range(5)]
+    data = spark.createDataFrame(rows, "x double, y double, label double")
+    data = data.select(array_to_vector(F.array("x", "y")).alias("features"), "label")
+    spark.sparkContext.setJobGroup("boosting-jobs", "boosting")
+    try:
+        MeanStartBoosting(rounds=20, max_depth=2, learning_rate=0.1, seed=42).fit(data)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting-jobs")) <= 20 * 2 + 25
+
+
+def test_forest_leaves_are_means_of_their_rows(spark):
+    """Rows are a one-hot block of three, in which some have nothing, and a number."""
+    rng = np.random.default_rng(5)
+    rows = [(Vectors.sparse(4, {**({kind: 1.0} if kind < 3 else {}), 3: float(x)}), 100.0 * kind + x * x)
+            for kind, x in zip(rng.integers(0, 4, 300).tolist(), rng.integers(-9, 9, 300).tolist())]
+    data = spark.createDataFrame(rows, ["features", "label"]).repartition(3)
+    model = BootstrapForest(n_trees=2, max_depth=4, seed=1, bootstrap=False).fit(data)
+    labels, steps = np.array([r[1] for r in rows]), np.array([model.trees[0].predict(r[0]) for r in rows])
+    assert len(np.unique(steps)) > 8 and np.abs(labels - steps).mean() < 0.2 * np.abs(labels - labels.mean()).mean()
+    for value in np.unique(steps):
+        assert labels[steps == value].mean() == pytest.approx(value)
+    drawn = BootstrapForest(n_trees=3, max_depth=4, seed=1).fit(data)
+    assert len({tree.predict(rows[0][0]) for tree in drawn.trees}) > 1 and drawn.getMaxDepth() == 4
+
+
 def test_column_without_values(spark, small_dir, tmp_path):
     """A numeric column that is all NULL has no median, and only the feature set itself refuses it."""
     raw = pq.read_table(os.path.join(small_dir, "raw_listings.parquet"))
