@@ -282,8 +282,11 @@ def _best_splits(bins: Bins, sums: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sums(n_codes: int, work: list[tuple[int, Tree, np.ndarray]], draw: Callable | None, blocks: Iterable) -> Iterator[tuple]:
-    """Label sums and rows per node and code, for each piece of ``work``: sample number, tree and nodes."""
+def _sums(n_codes: int, first: int, work: list[tuple[int, Tree, np.ndarray]], draw: Callable | None, blocks: Iterable) -> Iterator[tuple]:
+    """Label sums and rows per node and code, for each piece of ``work``: sample number, tree and nodes.
+
+    Pieces are numbered from ``first`` on.
+    """
     found = [np.zeros((2, len(nodes) * n_codes)) for _, _, nodes in work]
     slots = []
     for _, tree, nodes in work:
@@ -303,11 +306,10 @@ def _sums(n_codes: int, work: list[tuple[int, Tree, np.ndarray]], draw: Callable
                 rows, label, at = rows[here], label[here], at[here]
                 weight = weight if weight is None else weight[here]
             label = label if weight is None else label * weight
-            for column in range(rows.shape[1]):
-                key = at + rows[:, column]
-                sums[0] += np.bincount(key, label, sums.shape[1])
-                sums[1] += np.bincount(key, weight, sums.shape[1])
-    for i, sums in enumerate(found):
+            key, columns = (at[:, None] + rows).ravel(), rows.shape[1]  # all columns at once, as sums may be longer than rows
+            sums[0] += np.bincount(key, label.repeat(columns), sums.shape[1])
+            sums[1] += np.bincount(key, weight if weight is None else weight.repeat(columns), sums.shape[1])
+    for i, sums in enumerate(found, first):
         yield i, sums
 
 
@@ -315,6 +317,25 @@ def _chosen(bins: Bins, item: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
     return item[0], _best_splits(bins, item[1].reshape(2, -1, bins.n_codes))
 
 
+def _jobs(pieces: list[tuple], at_once: int, most: int) -> Iterator[list[list[tuple]]]:
+    """``pieces`` (sample number, tree and nodes) in jobs of up to ``most`` shares of at most ``at_once`` nodes, in their order.
+
+    Every share goes over all rows in tasks of its own, so many trees keep all cores busy where rows have few partitions.
+    """
+    job, share, size, most_pieces = [], [], 0, -(-len(pieces) // most)
+    for piece in pieces:
+        if share and (len(share) == most_pieces or size + len(piece[2]) > at_once):
+            job.append(share)
+            share, size = [], 0
+            if len(job) == most:
+                yield job
+                job = []
+        share.append(piece)
+        size += len(piece[2])
+    if share:
+        yield [*job, share]
+
+
 def grow(bins: Bins, blocks: RDD, trees: list[Tree], max_depth: int, draw: Callable | None = None) -> None:
     """Grow ``trees``, each a single leaf so far, by up to ``max_depth`` levels.
 
@@ -322,24 +343,22 @@ def grow(bins: Bins, blocks: RDD, trees: list[Tree], max_depth: int, draw: Calla
     """
     open_nodes = {i: np.zeros(1, int) for i in range(len(trees))}
     at_once = max(1, MOST_SUMS // (2 * bins.n_codes))
+    n_parts, cores = blocks.getNumPartitions(), blocks.context.defaultParallelism
     for _ in range(max_depth):
         pieces = [(i, trees[i], nodes[k:k + at_once]) for i, nodes in open_nodes.items() for k in range(0, len(nodes), at_once)]
         best = {i: [] for i in open_nodes}
-        while pieces:
-            work, size = [], 0
-            while pieces and (not work or size + len(pieces[0][2]) <= at_once):
-                size += len(pieces[0][2])
-                work.append(pieces.pop(0))
-            sums = blocks.mapPartitions(partial(_sums, bins.n_codes, work, draw))
-            n_parts = blocks.getNumPartitions()
-            if size * 2 * bins.n_codes * n_parts <= MOST_COLLECTED:
+        for job in _jobs(pieces, at_once, -(-cores // n_parts)):
+            starts = np.cumsum([0, *map(len, job)]).tolist()
+            sums = [blocks.mapPartitions(partial(_sums, bins.n_codes, first, work, draw)) for first, work in zip(starts, job)]
+            sums = sums[0] if len(sums) == 1 else blocks.context.union(sums)
+            if sum(len(nodes) for work in job for _, _, nodes in work) * 2 * bins.n_codes * n_parts <= MOST_COLLECTED:
                 whole = {}
                 for i, part in sums.collect():
                     whole[i] = whole[i] + part if i in whole else part
                 found = dict(_chosen(bins, item) for item in whole.items())
             else:
-                found = dict(sums.reduceByKey(np.add, min(len(work), n_parts)).map(partial(_chosen, bins)).collect())
-            for i, (number, _, _) in enumerate(work):
+                found = dict(sums.reduceByKey(np.add, min(starts[-1], max(n_parts, cores))).map(partial(_chosen, bins)).collect())
+            for i, (number, _, _) in enumerate(piece for work in job for piece in work):
                 best[number].append(found[i])
         open_nodes = {i: trees[i].split(nodes, np.concatenate(best[i]), bins) for i, nodes in open_nodes.items()}
         open_nodes = {i: nodes for i, nodes in open_nodes.items() if len(nodes)}

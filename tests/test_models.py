@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from estately.operators import trees
 from estately.operators.boosting import BootstrapForest, MeanStartBoosting
 from estately.plans import crawl, features, incremental, retrain, scoring, training
 
@@ -49,6 +50,25 @@ def test_boosting_takes_one_job_a_level(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting-jobs")) <= 20 * 2 + 25
 
 
+def test_trees_are_shared_out_among_the_cores():
+    pieces = [(i, None, np.zeros(n, int)) for i, n in enumerate([3, 1, 4, 1, 5, 9, 2, 6])]
+    jobs = list(trees._jobs(pieces, at_once=9, most=3))
+    shares = [share for job in jobs for share in job]
+    assert [piece[0] for share in shares for piece in share] == list(range(8))
+    assert max(map(len, jobs)) == 3 and max(sum(len(nodes) for _, _, nodes in share) for share in shares) <= 9
+
+
+def test_a_forest_is_the_same_however_its_sums_are_added(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(Vectors.dense(x, y), 10.0 * x - y * y) for x, y in rng.integers(0, 20, (400, 2)).astype(float).tolist()]
+    data = spark.createDataFrame(rows, ["features", "label"]).repartition(2).cache()
+    forest = BootstrapForest(n_trees=5, max_depth=4, seed=1)
+    whole = [t.toDebugString.split("\n", 1)[1] for t in forest.fit(data).trees]
+    monkeypatch.setattr(trees, "MOST_COLLECTED", 0)
+    monkeypatch.setattr(trees, "MOST_SUMS", 600)
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.fit(data).trees] == whole
+
+
 def test_forest_leaves_are_means_of_their_rows(spark):
     """Rows are a one-hot block of three, in which some have nothing, and a number."""
     rng = np.random.default_rng(5)
