@@ -46,9 +46,10 @@ from estately.sources.tables import read_table
 
 DEFAULT_FOREST_DEPTH = 10
 # Train rows are dealt to one partition for so many, up to MOST_PARTITIONS; beyond, partitions grow to MOST_ROWS first.
-ROWS_PER_PARTITION = 20_000
-MOST_PARTITIONS = 24
-MOST_ROWS = 1_000_000
+# A pass over a partition's binned rows takes a few milliseconds, less than it costs to start a task and to add up its sums.
+ROWS_PER_PARTITION = 250_000
+MOST_PARTITIONS = 12
+MOST_ROWS = 4_000_000
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("model_name", T.StringType()),

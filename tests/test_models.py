@@ -50,6 +50,13 @@ def test_boosting_takes_one_job_a_level(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting-jobs")) <= 20 * 2 + 25
 
 
+def test_train_rows_have_few_partitions(spark):
+    """Each partition adds a task and its sums to every one of the many jobs of a fit."""
+    rows = spark.range(600_000).withColumn("label", F.col("id") * 0.5)
+    assert training._spread(rows).rdd.getNumPartitions() == 3
+    assert training._spread(rows.limit(100_000)).rdd.getNumPartitions() == 1
+
+
 def test_trees_are_shared_out_among_the_cores():
     pieces = [(i, None, np.zeros(n, int)) for i, n in enumerate([3, 1, 4, 1, 5, 9, 2, 6])]
     jobs = list(trees._jobs(pieces, at_once=9, most=3))
