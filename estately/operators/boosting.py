@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
-from estately.operators.trees import BinnedRows, Tree, ensemble, grow
+from estately.operators.trees import BinnedRows, Tree, ensemble, grow, grow_one
 from estately.session import checkpoint_dir
 
 ROUNDS_PER_CHECKPOINT = 20
@@ -52,7 +52,7 @@ class MeanStartBoosting:
         trees, left, before = [Tree.leaf(rows.mean, rows.n)], rows.blocks, None
         for number in range(1, self.rounds + 1):
             tree = Tree.leaf(0.0, rows.n)
-            grow(rows.bins, left, [tree], self.max_depth)
+            grow_one(rows.bins, left, tree, self.max_depth)
             trees.append(tree)
             if before is not None:
                 before.unpersist()

@@ -3,7 +3,8 @@
 Feature values are cut into at most ``MOST_BINS`` bins once. Neighbouring features of which
 no row has two, as the slots of a one-hot block are, share one column of codes, so a row is as
 many codes as it has blocks and numbers. Each level is one Spark job: tasks add up labels and
-rows per node and code, and only the best splits or small sums come back.
+rows per node and code, and only the best splits or small sums come back. A single tree, which
+would mostly wait for jobs, gets two levels from one job where sums per pair of codes are few.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ ROWS_PER_BLOCK = 32_768
 #: Sums per node and code that a task holds at a time, and that the driver takes from all tasks together.
 MOST_SUMS = 4_000_000
 MOST_COLLECTED = 2_000_000
+#: Nodes times codes for which a task notes where rows go next.
+MOST_MOVES = 8_000_000
+#: Sums per node and pair of codes that the driver takes from all tasks together.
+MOST_PAIRED = 4_000_000
 
 
 def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,8 +232,23 @@ class Tree:
     def leaf(cls, value: float, rows: float) -> Tree:
         return cls(np.array([value]), np.array([rows]))
 
-    def places(self, codes: np.ndarray) -> np.ndarray:
-        """The node that each row has come to."""
+    def moves(self, n_codes: int) -> np.ndarray:
+        """Per node and code, the next node of a row with that code in the node's column."""
+        code = np.arange(n_codes, dtype=np.int32)
+        right = ((code - self.first[:, None]).view(np.uint32) < self.width[:, None]) ^ self.other[:, None]
+        return self.left[:, None].astype(np.int64) + right
+
+    def places(self, codes: np.ndarray, moves: np.ndarray | None = None) -> np.ndarray:
+        """The node that each row has come to; about twice as fast with ``moves``."""
+        if moves is not None:
+            at, column, start, flat = np.zeros(len(codes), np.int64), self.column.astype(np.int64), np.arange(0, codes.size, codes.shape[1]), codes.ravel()
+            for _ in range(self.depth):
+                place = column.take(at)
+                place += start
+                at *= moves.shape[1]
+                at += flat.take(place)
+                at = moves.take(at)
+            return at
         at = np.zeros(len(codes), np.int32)
         flat, start = codes.ravel(), np.arange(0, codes.size, codes.shape[1], dtype=np.int32)
         for _ in range(self.depth):
@@ -288,19 +309,20 @@ def _sums(n_codes: int, first: int, work: list[tuple[int, Tree, np.ndarray]], dr
     Pieces are numbered from ``first`` on.
     """
     found = [np.zeros((2, len(nodes) * n_codes)) for _, _, nodes in work]
-    slots = []
+    slots, few = [], sum(len(tree.value) for _, tree, _ in work) * n_codes <= MOST_MOVES
+    moves = [tree.moves(n_codes) if few else None for _, tree, _ in work]
     for _, tree, nodes in work:
         slot = np.full(len(tree.value), -1, np.int64)
         slot[nodes] = np.arange(len(nodes)) * n_codes
         slots.append(slot)
     for number, codes, labels in blocks:
-        for (sample, tree, _), slot, sums in zip(work, slots, found):
+        for (sample, tree, _), slot, move, sums in zip(work, slots, moves, found):
             rows, label, weight = codes, labels, None
             if draw is not None:
                 weight = draw(sample, number, len(labels))
                 drawn = np.flatnonzero(weight)
                 rows, label, weight = codes[drawn], labels[drawn], weight[drawn].astype(float)
-            at = slot.take(tree.places(rows))
+            at = slot.take(tree.places(rows, move))
             if at.min(initial=0) < 0:
                 here = np.flatnonzero(at >= 0)
                 rows, label, at = rows[here], label[here], at[here]
@@ -336,36 +358,101 @@ def _jobs(pieces: list[tuple], at_once: int, most: int) -> Iterator[list[list[tu
         yield [*job, share]
 
 
+def _grow_level(bins: Bins, blocks: RDD, trees: list[Tree], open_nodes: dict[int, np.ndarray],
+                draw: Callable | None = None) -> dict[int, np.ndarray]:
+    """Split the open nodes of each tree and return those of the next level."""
+    at_once = max(1, MOST_SUMS // (2 * bins.n_codes))
+    n_parts, cores = blocks.getNumPartitions(), blocks.context.defaultParallelism
+    pieces = [(i, trees[i], nodes[k:k + at_once]) for i, nodes in open_nodes.items() for k in range(0, len(nodes), at_once)]
+    best = {i: [] for i in open_nodes}
+    for job in _jobs(pieces, at_once, -(-cores // n_parts)):
+        starts = np.cumsum([0, *map(len, job)]).tolist()
+        sums = [blocks.mapPartitions(partial(_sums, bins.n_codes, first, work, draw)) for first, work in zip(starts, job)]
+        sums = sums[0] if len(sums) == 1 else blocks.context.union(sums)
+        if sum(len(nodes) for work in job for _, _, nodes in work) * 2 * bins.n_codes * n_parts <= MOST_COLLECTED:
+            whole = {}
+            for i, part in sums.collect():
+                whole[i] = whole[i] + part if i in whole else part
+            found = dict(_chosen(bins, item) for item in whole.items())
+        else:
+            found = dict(sums.reduceByKey(np.add, min(starts[-1], max(n_parts, cores))).map(partial(_chosen, bins)).collect())
+        for i, (number, _, _) in enumerate(piece for work in job for piece in work):
+            best[number].append(found[i])
+    open_nodes = {i: trees[i].split(nodes, np.concatenate(best[i]), bins) for i, nodes in open_nodes.items()}
+    return {i: nodes for i, nodes in open_nodes.items() if len(nodes)}
+
+
 def grow(bins: Bins, blocks: RDD, trees: list[Tree], max_depth: int, draw: Callable | None = None) -> None:
     """Grow ``trees``, each a single leaf so far, by up to ``max_depth`` levels.
 
     ``draw(tree number, block number, rows)`` says how often each row counts for a tree.
     """
     open_nodes = {i: np.zeros(1, int) for i in range(len(trees))}
-    at_once = max(1, MOST_SUMS // (2 * bins.n_codes))
-    n_parts, cores = blocks.getNumPartitions(), blocks.context.defaultParallelism
     for _ in range(max_depth):
-        pieces = [(i, trees[i], nodes[k:k + at_once]) for i, nodes in open_nodes.items() for k in range(0, len(nodes), at_once)]
-        best = {i: [] for i in open_nodes}
-        for job in _jobs(pieces, at_once, -(-cores // n_parts)):
-            starts = np.cumsum([0, *map(len, job)]).tolist()
-            sums = [blocks.mapPartitions(partial(_sums, bins.n_codes, first, work, draw)) for first, work in zip(starts, job)]
-            sums = sums[0] if len(sums) == 1 else blocks.context.union(sums)
-            if sum(len(nodes) for work in job for _, _, nodes in work) * 2 * bins.n_codes * n_parts <= MOST_COLLECTED:
-                whole = {}
-                for i, part in sums.collect():
-                    whole[i] = whole[i] + part if i in whole else part
-                found = dict(_chosen(bins, item) for item in whole.items())
-            else:
-                found = dict(sums.reduceByKey(np.add, min(starts[-1], max(n_parts, cores))).map(partial(_chosen, bins)).collect())
-            for i, (number, _, _) in enumerate(piece for work in job for piece in work):
-                best[number].append(found[i])
-        open_nodes = {i: trees[i].split(nodes, np.concatenate(best[i]), bins) for i, nodes in open_nodes.items()}
-        open_nodes = {i: nodes for i, nodes in open_nodes.items() if len(nodes)}
+        open_nodes = _grow_level(bins, blocks, trees, open_nodes, draw)
         if not open_nodes:
             break
 
 
+def _pair_sums(start: np.ndarray, width: np.ndarray, tree: Tree, nodes: np.ndarray, blocks: Iterable) -> Iterator[list[np.ndarray]]:
+    """For each two columns, label sums and rows per node, code of the one and code of the other."""
+    pairs = list(combinations(range(len(width)), 2))
+    found = [np.zeros((2, len(nodes) * width[a] * width[b])) for a, b in pairs]
+    slot = np.full(len(tree.value), -1, np.int64)
+    slot[nodes] = np.arange(len(nodes))
+    for _, codes, labels in blocks:
+        at = slot.take(tree.places(codes))
+        if at.min(initial=0) < 0:
+            here = np.flatnonzero(at >= 0)
+            codes, labels, at = codes[here], labels[here], at[here]
+        place = codes.T.astype(np.int64, order="C") - start[:, None]
+        of_node = at * width[:, None]
+        of_node += place
+        for (a, b), sums in zip(pairs, found):
+            key = of_node[a] * width[b]
+            key += place[b]
+            sums[0] += np.bincount(key, labels, sums.shape[1])
+            sums[1] += np.bincount(key, minlength=sums.shape[1])
+    yield [sums.reshape(2, len(nodes), width[a], width[b]) for (a, b), sums in zip(pairs, found)]
+
+
+def _grow_two_levels(bins: Bins, blocks: RDD, tree: Tree, nodes: np.ndarray) -> np.ndarray:
+    """Split ``nodes`` and their children after one job, and return the open nodes of the level below.
+
+    A child has the rows with some of the codes of one column. Its sums per code of another column are
+    thus found from those per pair of codes, before any task knows of the child.
+    """
+    width = np.diff(np.r_[bins.absent, bins.n_codes])
+    found = blocks.mapPartitions(partial(_pair_sums, bins.absent, width, tree, nodes)).collect()
+    pairs = dict(zip(combinations(range(len(width)), 2), (sum(parts) for parts in zip(*found))))
+    pairs |= {(b, a): sums.swapaxes(2, 3) for (a, b), sums in pairs.items()}
+    alone = [pairs[c, int(c == 0)].sum(axis=3) for c in range(len(width))]
+    children = tree.split(nodes, _best_splits(bins, np.concatenate(alone, axis=2)), bins)
+    if not len(children):
+        return children
+    below = {}
+    for i, node in enumerate(nodes):
+        if tree.feature[node] >= 0:
+            column = tree.column[node]
+            code = np.arange(width[column]) + bins.absent[column] - tree.first[node]
+            right = ((code >= 0) & (code < tree.width[node])) ^ tree.other[node]
+            for child, side in ((tree.left[node], ~right), (tree.left[node] + 1, right)):
+                below[child] = np.concatenate([alone[c][:, i] * side if c == column else pairs[column, c][:, i, side].sum(axis=1)
+                                               for c in range(len(width))], axis=1)
+    return tree.split(children, _best_splits(bins, np.stack([below[child] for child in children], axis=1)), bins)
+
+
+def grow_one(bins: Bins, blocks: RDD, tree: Tree, max_depth: int) -> None:
+    """Grow ``tree``, a single leaf so far, by up to ``max_depth`` levels: two a job, unless that takes too many sums."""
+    width, nodes = np.diff(np.r_[bins.absent, bins.n_codes]), np.zeros(1, int)
+    n_sums = (width.sum() ** 2 - (width ** 2).sum()) * blocks.getNumPartitions()
+    while len(nodes) and tree.depth < max_depth:
+        if len(width) > 1 and tree.depth + 2 <= max_depth and len(nodes) * n_sums <= MOST_PAIRED:
+            nodes = _grow_two_levels(bins, blocks, tree, nodes)
+        else:
+            nodes = _grow_level(bins, blocks, [tree], {0: nodes}).get(0, nodes[:0])
+
+
 _SPLIT = pa.struct([("featureIndex", pa.int32()), ("leftCategoriesOrThreshold", pa.list_(pa.float64())), ("numCategories", pa.int32())])
 
 

@@ -50,6 +50,31 @@ def test_boosting_takes_one_job_a_level(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting-jobs")) <= 20 * 2 + 25
 
 
+def _listing_like(spark, n: int = 500):
+    """Rows of a one-hot block of three, in which some have nothing, and two numbers."""
+    rng = np.random.default_rng(11)
+    rows = [(Vectors.sparse(5, {**({k: 1.0} if k < 3 else {}), 3: float(x), 4: float(y)}), 50.0 * k * x + y * y)
+            for k, x, y in zip(rng.integers(0, 4, n).tolist(), rng.integers(-9, 9, n).tolist(), rng.integers(0, 30, n).tolist())]
+    return spark.createDataFrame(rows, ["features", "label"]).repartition(3).cache()
+
+
+def test_boosting_takes_a_job_for_two_levels(spark):
+    data = _listing_like(spark)
+    spark.sparkContext.setJobGroup("boosting-by-twos", "boosting")
+    try:
+        MeanStartBoosting(rounds=20, max_depth=4, learning_rate=0.1, seed=42).fit(data)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting-by-twos")) <= 20 * 2 + 25
+
+
+def test_two_levels_a_job_make_the_same_trees(spark, monkeypatch):
+    boosting = MeanStartBoosting(rounds=6, max_depth=5, learning_rate=0.3, seed=42)
+    by_twos = [t.toDebugString.split("\n", 1)[1] for t in boosting.fit(_listing_like(spark)).trees]
+    monkeypatch.setattr(trees, "MOST_PAIRED", 0)
+    assert [t.toDebugString.split("\n", 1)[1] for t in boosting.fit(_listing_like(spark)).trees] == by_twos
+
+
 def test_train_rows_have_few_partitions(spark):
     """Each partition adds a task and its sums to every one of the many jobs of a fit."""
     rows = spark.range(600_000).withColumn("label", F.col("id") * 0.5)
