@@ -303,36 +303,41 @@ def _best_splits(bins: Bins, sums: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sums(n_codes: int, first: int, work: list[tuple[int, Tree, np.ndarray]], draw: Callable | None, blocks: Iterable) -> Iterator[tuple]:
+def _sums(start: np.ndarray, n_codes: int, first: int, work: list[tuple[int, Tree, np.ndarray]], draw: Callable | None,
+          blocks: Iterable) -> Iterator[tuple]:
     """Label sums and rows per node and code, for each piece of ``work``: sample number, tree and nodes.
 
-    Pieces are numbered from ``first`` on.
+    ``start`` has the first code of each column. Pieces are numbered from ``first`` on.
     """
-    found = [np.zeros((2, len(nodes) * n_codes)) for _, _, nodes in work]
-    slots, few = [], sum(len(tree.value) for _, tree, _ in work) * n_codes <= MOST_MOVES
+    width = np.diff(np.r_[start, n_codes])
+    few = sum(len(tree.value) for _, tree, _ in work) * n_codes <= MOST_MOVES
     moves = [tree.moves(n_codes) if few else None for _, tree, _ in work]
+    found, slots = [], []
     for _, tree, nodes in work:
-        slot = np.full(len(tree.value), -1, np.int64)
-        slot[nodes] = np.arange(len(nodes)) * n_codes
-        slots.append(slot)
+        slot = np.full(len(tree.value), len(nodes), np.int64)  # a last one for the rows of all other nodes
+        slot[nodes] = np.arange(len(nodes))
+        slots.append(slot * width[:, None] - start[:, None])
+        found.append([np.zeros((2, (len(nodes) + 1) * w)) for w in width])
     for number, codes, labels in blocks:
-        for (sample, tree, _), slot, move, sums in zip(work, slots, moves, found):
+        for (sample, tree, nodes), slot, move, sums in zip(work, slots, moves, found):
             rows, label, weight = codes, labels, None
             if draw is not None:
                 weight = draw(sample, number, len(labels))
-                drawn = np.flatnonzero(weight)
-                rows, label, weight = codes[drawn], labels[drawn], weight[drawn].astype(float)
-            at = slot.take(tree.places(rows, move))
-            if at.min(initial=0) < 0:
-                here = np.flatnonzero(at >= 0)
-                rows, label, at = rows[here], label[here], at[here]
-                weight = weight if weight is None else weight[here]
-            label = label if weight is None else label * weight
-            key, columns = (at[:, None] + rows).ravel(), rows.shape[1]  # all columns at once, as sums may be longer than rows
-            sums[0] += np.bincount(key, label.repeat(columns), sums.shape[1])
-            sums[1] += np.bincount(key, weight if weight is None else weight.repeat(columns), sums.shape[1])
+                drawn = np.flatnonzero(weight != 0)  # faster than of the numbers themselves
+                rows, weight = codes.take(drawn, axis=0), weight.take(drawn).astype(float)
+                label = labels.take(drawn) * weight
+            at = tree.places(rows, move)
+            if 2 * tree.rows[nodes].sum() < tree.rows[0]:  # most rows are elsewhere
+                here = np.flatnonzero(np.isin(at, nodes))
+                rows, label, at = rows.take(here, axis=0), label.take(here), at.take(here)
+                weight = weight if weight is None else weight.take(here)
+            for of_node, code, (total, n) in zip(slot, rows.T, sums):
+                key = of_node.take(at)
+                key += code
+                total += np.bincount(key, label, len(total))
+                n += np.bincount(key, weight, len(n))
     for i, sums in enumerate(found, first):
-        yield i, sums
+        yield i, np.concatenate([s.reshape(2, -1, w)[:, :-1] for s, w in zip(sums, width)], axis=2).reshape(2, -1)
 
 
 def _chosen(bins: Bins, item: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
@@ -367,7 +372,7 @@ def _grow_level(bins: Bins, blocks: RDD, trees: list[Tree], open_nodes: dict[int
     best = {i: [] for i in open_nodes}
     for job in _jobs(pieces, at_once, -(-cores // n_parts)):
         starts = np.cumsum([0, *map(len, job)]).tolist()
-        sums = [blocks.mapPartitions(partial(_sums, bins.n_codes, first, work, draw)) for first, work in zip(starts, job)]
+        sums = [blocks.mapPartitions(partial(_sums, bins.absent, bins.n_codes, first, work, draw)) for first, work in zip(starts, job)]
         sums = sums[0] if len(sums) == 1 else blocks.context.union(sums)
         if sum(len(nodes) for work in job for _, _, nodes in work) * 2 * bins.n_codes * n_parts <= MOST_COLLECTED:
             whole = {}

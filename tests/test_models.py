@@ -1,6 +1,7 @@
 """Fitted state, boosting and scoring on small tables."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,23 @@ def test_trees_are_shared_out_among_the_cores():
     assert max(map(len, jobs)) == 3 and max(sum(len(nodes) for _, _, nodes in share) for share in shares) <= 9
 
 
+def test_sums_need_little_memory_for_many_columns():
+    rng, n, columns = np.random.default_rng(7), 20_000, 60
+    start = 2 * np.arange(columns)
+    codes = (start + rng.integers(0, 2, (n, columns))).astype(np.uint16)
+    labels, drawn = rng.integers(-9, 9, n).astype(float), rng.integers(0, 3, n).astype(np.uint8)
+    work = [(0, trees.Tree.leaf(0.0, n), np.zeros(1, int))]
+    tracemalloc.start()
+    try:
+        (_, sums), = trees._sums(start, 2 * columns, 0, work, lambda *_: drawn, [((0, 0), codes, labels)])
+        assert tracemalloc.get_traced_memory()[1] < 400 * n
+    finally:
+        tracemalloc.stop()
+    for code in range(2 * columns):
+        here = codes[:, code // 2] == code
+        assert sums[:, code].tolist() == [(labels * drawn)[here].sum(), drawn[here].sum()]
+
+
 def test_a_forest_is_the_same_however_its_sums_are_added(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(Vectors.dense(x, y), 10.0 * x - y * y) for x, y in rng.integers(0, 20, (400, 2)).astype(float).tolist()]
